@@ -76,6 +76,6 @@ def one_hot_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
     return out
 
 
-def one_hot(df: DataFrame, col: str, levels: Sequence, keep_source: bool = False) -> list[Column]:
+def one_hot(df: DataFrame | None, col: str, levels: Sequence) -> list[Column]:
     """Int indicator columns ``<col>_<level>`` (1 where equal, else 0; NULL sets none)."""
     return [F.coalesce((F.col(col) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{col}_{v}") for v in levels]

@@ -149,5 +149,5 @@ def smote_oversample(spark: SparkSession, base: str) -> DataFrame:
     s = sessions(spark, base)
     spec = feature_spec(s)
     rows = complete_training_rows(model_features_safe(s, spec), spec)
-    out = smote(rows, "session_id", "Revenue", safe_names(spec), k=5, seed=SEED)
+    out = smote(rows, "session_id", "Revenue", safe_names(spec), k=5, seed=SEED).drop("draw")
     return restore_names(out, spec)

@@ -145,3 +145,36 @@ def box_stats(df: DataFrame, by: str, col: str, whis: float = 1.5) -> DataFrame:
 def point_counts(df: DataFrame, x: str, y: str) -> DataFrame:
     """Scatter data: number of rows at each distinct (x, y) point."""
     return df.groupBy(x, y).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def kde_by(long: DataFrame, key: str, value: str, points: int = 200, cut: float = 3.0) -> DataFrame:
+    """Gaussian kernel density per group of a (key, value) table, as :func:`kde` does for one column.
+
+    Per-group bandwidths and grids come from one aggregate (one row per group,
+    broadcast); the density is a grouped sum over distinct values and grid points.
+    """
+    x = F.col(value).cast("double")
+    vals = long.where(x.isNotNull() & ~F.isnan(x)).select(key, x.alias("v"))
+    stats = vals.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    )
+    stats = stats.where((F.col("n") > 1) & (F.col("s") > 0))
+    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    stats = stats.withColumn("a", F.col("lo") - F.lit(cut) * F.col("h")).withColumn(
+        "step", (F.col("hi") + F.lit(cut) * F.col("h") - F.col("a")) / F.lit(points - 1)
+    )
+    params = stats.select(key, "n", "h", "a", "step")
+    weighted = vals.groupBy(key, "v").agg(F.count(F.lit(1)).alias("w"))
+    grid_x = F.col("a") + F.col("point") * F.col("step")
+    contrib = (
+        weighted.join(F.broadcast(params), key)
+        .select(key, "v", "w", "n", "h", "a", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+        .select(
+            key,
+            "point",
+            (F.col("w") * F.exp(-0.5 * F.pow((grid_x - F.col("v")) / F.col("h"), 2))
+             / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("c"),
+        )
+    )
+    dens = contrib.groupBy(key, "point").agg(F.sum("c").alias("density"))
+    return dens.join(F.broadcast(params), key).select(key, F.col("point").cast("int").alias("point"), grid_x.alias("x"), "density")

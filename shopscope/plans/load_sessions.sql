@@ -10,4 +10,4 @@ WITH s AS (
   FROM web_sessions
   QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY exported_at) = 1
 )
-SELECT * FROM s
+SELECT * REPLACE (CAST(session_start AS TIMESTAMP) AS session_start, CAST(exported_at AS TIMESTAMP) AS exported_at) FROM s

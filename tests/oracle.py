@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import timezone
 
 import duckdb
 
@@ -28,6 +29,8 @@ def _norm(v, digits):
             return None
         return round(v, digits) + 0.0
     if hasattr(v, "isoformat"):
+        if getattr(v, "tzinfo", None) is not None:
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     return v
 

@@ -1,14 +1,16 @@
 """Table profiles: schema, missing values, summary statistics, moments, correlations.
 
-Every profile is one aggregate over all columns (never a job per column), and
-the one-row result is turned into long form with a generator, so the output
-has a fixed schema whatever the number of columns.
+Every profile is one pass over all columns (never a job per column), and the
+one-row result is turned into long form, so the output has a fixed schema
+whatever the number of columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,32 +122,66 @@ def skew_kurtosis(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _long(one, rows, ["column_name", "skewness", "kurtosis"])
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], pairwise: bool = True) -> DataFrame:
-    """Pearson r for every ordered pair of columns, in long form.
+def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
+    """Pairwise-complete sums for every column pair, from one pass over the rows.
 
-    With ``pairwise`` each pair uses the rows where both are present.  r is
-    NULL with fewer than two such rows or a constant column there.  One
-    aggregate computes every pair (p(p+1)/2 covariances and variances).
+    Values are centred on their column means first (one small aggregate), which
+    keeps the sums well conditioned.  Each task reduces its Arrow batches with
+    NumPy matrix products to 4 * p * p numbers; a grouped sum (partial on the
+    map side) adds the tasks up.  Returns p x p matrices: ``n`` (rows where both
+    are present), ``s`` (sum of a where b is present), ``ss`` (sum of a^2 where
+    b is present) and ``sp`` (sum of a * b).
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    vals = df.select(*[numeric_value(c, types[c]).alias(f"x{i}") for i, c in enumerate(cols)])
-    aggs = []
+    names = [f"x{i}" for i in range(len(cols))]
+    vals = df.select(*[numeric_value(c, types[c]).alias(n) for c, n in zip(cols, names)])
+    row = vals.agg(*[F.avg(n).alias(n) for n in names]).first()
+    means = np.array([row[n] if row[n] is not None else 0.0 for n in names])
     p = len(cols)
-    for i in range(p):
-        for j in range(i, p):
-            a, b = F.col(f"x{i}"), F.col(f"x{j}")
-            if pairwise:
-                va, vb = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
-            else:
-                va, vb = a, b
-            cov = F.covar_samp(a, b)
-            r = F.try_divide(cov, F.sqrt(F.var_samp(va) * F.var_samp(vb)))
-            r = F.when(F.var_samp(va) > 0, F.when(F.var_samp(vb) > 0, r))
-            aggs.append(r.alias(f"r_{i}_{j}"))
-    one = vals.agg(*aggs)
+
+    def partial(batches):
+        acc = np.zeros((4, p, p))
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(x)
+            xc = np.where(present, x - means, 0.0)
+            m = present.astype(float)
+            acc[0] += m.T @ m
+            acc[1] += xc.T @ m
+            acc[2] += (xc * xc).T @ m
+            acc[3] += xc.T @ xc
+        yield pd.DataFrame({"idx": np.arange(4 * p * p, dtype=np.int32), "v": acc.ravel()})
+
+    sums = vals.mapInPandas(partial, "idx int, v double").groupBy("idx").agg(F.sum("v").alias("v")).collect()
+    flat = np.zeros(4 * p * p)
+    for r in sums:
+        flat[r["idx"]] = r["v"]
+    acc = flat.reshape(4, p, p)
+    return {"n": acc[0], "s": acc[1], "ss": acc[2], "sp": acc[3]}
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson r for every ordered pair of columns, in long form.
+
+    Each pair uses the rows where both are present; r is NULL with fewer than
+    two such rows or a column that is constant there.  Booleans count as 0/1
+    and NaN as missing.
+    """
+    mom = pairwise_moments(df, cols)
+    n, s, ss, sp = mom["n"], mom["s"], mom["ss"], mom["sp"]
     rows = []
+    p = len(cols)
     for i in range(p):
         for j in range(p):
-            a, b = min(i, j), max(i, j)
-            rows.append([F.lit(cols[i]), F.lit(cols[j]), F.col(f"r_{a}_{b}")])
-    return _long(one, rows, ["column_a", "column_b", "correlation"])
+            k = n[i, j]
+            r = None
+            if k >= 2:
+                sa, sb = s[i, j], s[j, i]
+                va = ss[i, j] - sa * sa / k
+                vb = ss[j, i] - sb * sb / k
+                tol_a = 1e-12 * (ss[i, j] + sa * sa / k)
+                tol_b = 1e-12 * (ss[j, i] + sb * sb / k)
+                if va > tol_a and vb > tol_b:
+                    r = float((sp[i, j] - sa * sb / k) / np.sqrt(va * vb))
+            rows.append((cols[i], cols[j], r))
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, correlation double")

@@ -41,13 +41,6 @@ def _group_key(row, group_cols):
     return tuple(row[c] for c in group_cols)
 
 
-def _match_group(group_cols, key):
-    cond = F.lit(True)
-    for c, v in zip(group_cols, key):
-        cond = cond & (F.col(c).eqNullSafe(F.lit(v)))
-    return cond
-
-
 def ranks_for(n: int, probs: Sequence[float]) -> dict[float, tuple[int, int, float]]:
     """For each p: floor and ceiling rank of position p*(n-1) and the fraction between."""
     out = {}
@@ -84,19 +77,7 @@ def select_ranks(values: DataFrame, group_cols: Sequence[str], value_col: str, w
         for t in open_t:
             intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
         keys = list(intervals)
-        # Different intervals of one group can overlap, so a value is tagged with
-        # every interval holding it (an array of at most len(keys) entries).
-        per_interval = []
-        for i, (g, lo, hi) in enumerate(keys):
-            cond = _match_group(group_cols, g) & (v >= F.lit(lo)) & (v <= F.lit(hi))
-            b = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(BUCKETS)).cast("int"), F.lit(BUCKETS - 1))
-            per_interval.append(F.when(cond, F.struct(F.lit(i).alias("i"), b.alias("b"))))
-        hist = (
-            values.select(F.explode(F.filter(F.array(*per_interval), lambda x: x.isNotNull())).alias("t"), v.alias("v"))
-            .groupBy(F.col("t.i").alias("i"), F.col("t.b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
-            .collect()
-        )
+        hist = _histograms(values, group_cols, v, keys).collect()
         by_interval: dict[int, list] = {}
         for r in hist:
             by_interval.setdefault(r["i"], []).append(r)
@@ -122,17 +103,10 @@ def select_ranks(values: DataFrame, group_cols: Sequence[str], value_col: str, w
             fkeys = {}
             for t in fetch:
                 fkeys.setdefault((t.group, t.lo, t.hi), []).append(t)
-            parts = []
-            for j, (g, lo, hi) in enumerate(fkeys):
-                cond = _match_group(group_cols, g) & (v >= F.lit(lo)) & (v <= F.lit(hi))
-                parts.append(F.when(cond, F.lit(j)))
-            rows = (
-                values.select(F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("j"), v.alias("v"))
-                .collect()
-            )
+            rows = _tagged(values, group_cols, v, list(fkeys)).select("_i", "_v").collect()
             got: dict[int, list[float]] = {}
             for r in rows:
-                got.setdefault(r["j"], []).append(r["v"])
+                got.setdefault(r["_i"], []).append(r["_v"])
             for j, key in enumerate(fkeys):
                 vals = sorted(got.get(j, []))
                 for t in fkeys[key]:
@@ -143,6 +117,39 @@ def select_ranks(values: DataFrame, group_cols: Sequence[str], value_col: str, w
     return out
 
 
+def _tagged(values: DataFrame, group_cols: list[str], v, keys: list) -> DataFrame:
+    """Rows of ``values`` inside each interval, tagged with the interval's index ``_i``.
+
+    With group columns the interval table (one row per open interval, so
+    bounded by groups x ranks) is broadcast and joined on the group; without
+    them each row is tested against the few intervals directly.
+    """
+    spark = values.sparkSession
+    if group_cols:
+        schema = ", ".join(f"`{c}` {values.schema[c].dataType.simpleString()}" for c in group_cols)
+        table = spark.createDataFrame(
+            [(*g, i, float(lo), float(hi)) for i, (g, lo, hi) in enumerate(keys)],
+            f"{schema}, _i int, _lo double, _hi double",
+        )
+        joined = values.join(F.broadcast(table), group_cols)
+        return joined.where((v >= F.col("_lo")) & (v <= F.col("_hi"))).select("_i", "_lo", "_hi", v.alias("_v"))
+    parts = [
+        F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), F.struct(F.lit(i).alias("i"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")))
+        for i, (_, lo, hi) in enumerate(keys)
+    ]
+    tagged = values.select(F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("_t"), v.alias("_v"))
+    return tagged.select(F.col("_t.i").alias("_i"), F.col("_t.lo").alias("_lo"), F.col("_t.hi").alias("_hi"), "_v")
+
+
+def _histograms(values: DataFrame, group_cols: list[str], v, keys: list) -> DataFrame:
+    """Per open interval: count, min and max of the values in each of BUCKETS equal-width buckets."""
+    t = _tagged(values, group_cols, v, keys)
+    b = F.least(F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(BUCKETS)).cast("int"), F.lit(BUCKETS - 1))
+    return t.groupBy(F.col("_i").alias("i"), b.alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("vmin"), F.max("_v").alias("vmax")
+    )
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> dict[tuple, dict]:
     """Linearly interpolated quantiles (position p*(n-1)) of non-NULL values per group.
 

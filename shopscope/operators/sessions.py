@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from shopscope.functions.columns import DURATIONS, flag_above, nan_to_null, nan_to_null_all, safe_div
 
 
-def clean_sessions(raw: DataFrame) -> DataFrame:
-    """One row per session_id with NaN turned into NULL.
-
-    A session exported twice arrives as two identical rows, so keeping any one
-    row per ``session_id`` is exact.  The deduplication is a hash shuffle on
-    ``session_id`` with map-side pre-aggregation; Catalyst prunes it to the
-    columns a job uses.  Skewed visitors do not matter here, as ids are unique
-    per session and a copy adds at most one row to a key.
+def clean_sessions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per session_id with NaN turned into NULL, keeping ``session_id`` and ``columns``.
+
+    A session exported twice arrives as two identical rows, so the distinct
+    rows of the needed columns are exactly one row per session.  That is a
+    hash aggregate keyed on those columns (partial on the map side, then one
+    shuffle), and the scan reads only those columns.  Skewed visitors do not
+    matter here: a copy adds at most one row to a key.
     """
-    return nan_to_null_all(raw).dropDuplicates(["session_id"])
+    src = raw if columns is None else raw.select("session_id", *[c for c in columns if c != "session_id"])
+    return nan_to_null_all(src).distinct()
 
 
 def total_duration(prefix: str = "") -> F.Column:

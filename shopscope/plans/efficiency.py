@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscope.functions.columns import DURATIONS
 from shopscope.operators import metrics, ordering
 from shopscope.operators.sessions import with_efficiency, with_time_shares
 from shopscope.plans.session_reports import sessions
@@ -48,7 +49,7 @@ def fit_multinomial(train: DataFrame):
 
 
 def _trained(spark: SparkSession, base: str):
-    data = efficiency_split(sessions(spark, base)).persist()
+    data = efficiency_split(sessions(spark, base, DURATIONS + ["Revenue"])).persist()
     model = fit_multinomial(data.where(F.col("part") == "train"))
     return data, model
 

@@ -29,6 +29,8 @@ NUMERIC_FEATURES = [
 ]
 LOGGED = ["Administrative_Duration", "Informational_Duration", "ProductRelated_Duration", "PageValues"]
 CATEGORICAL = ["Month", "VisitorType"]
+# Session columns the feature table is built from.
+MODEL_INPUT = NUMERIC_FEATURES + ["Weekend", "Revenue"] + CATEGORICAL
 
 
 class FeatureSpec:
@@ -98,7 +100,7 @@ def restore_names(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def session_model_features(spark: SparkSession, base: str) -> DataFrame:
     """The numeric training table of all sessions."""
-    return model_features_of(sessions(spark, base))
+    return model_features_of(sessions(spark, base, MODEL_INPUT))
 
 
 def align_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -110,7 +112,7 @@ def align_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def score_request_alignment(spark: SparkSession, base: str) -> DataFrame:
     """Scoring requests aligned to the training feature list of the session table."""
-    spec = feature_spec(sessions(spark, base))
+    spec = feature_spec(sessions(spark, base, CATEGORICAL))
     return align_requests(read_table(spark, base, "score_requests"), spec)
 
 
@@ -124,13 +126,13 @@ def stratified_split_of(s: DataFrame, test_share: float = 0.2) -> DataFrame:
 
 def session_stratified_split(spark: SparkSession, base: str) -> DataFrame:
     """80/20 split of labelled sessions preserving the purchase share (seed 42)."""
-    s = labelled(sessions(spark, base)).select("session_id", "Revenue")
+    s = labelled(sessions(spark, base, ["Revenue"]))
     return stratified_split_of(s).select("session_id", "part")
 
 
 def session_stratified_folds(spark: SparkSession, base: str) -> DataFrame:
     """Three contiguous folds within each purchase class, in session_id order."""
-    s = labelled(sessions(spark, base)).select("session_id", "Revenue")
+    s = labelled(sessions(spark, base, ["Revenue"]))
     return ordering.contiguous_folds(s, [F.col("session_id")], 3, part_cols=["Revenue"]).select("session_id", "Revenue", "fold")
 
 
@@ -146,7 +148,7 @@ def smote_oversample(spark: SparkSession, base: str) -> DataFrame:
     """All complete labelled sessions plus synthetic purchasing sessions to balance the classes."""
     from shopscope.operators.smote import smote
 
-    s = sessions(spark, base)
+    s = sessions(spark, base, MODEL_INPUT)
     spec = feature_spec(s)
     rows = complete_training_rows(model_features_safe(s, spec), spec)
     out = smote(rows, "session_id", "Revenue", safe_names(spec), k=5, seed=SEED).drop("draw")

@@ -31,7 +31,7 @@ def run_tables(spark: SparkSession, base: str, jobs: dict[str, Job], out_dir: st
 
 def page_value_boxes(spark: SparkSession, base: str) -> DataFrame:
     """Box statistics of page value for purchasing and non-purchasing sessions."""
-    s = session_reports.sessions(spark, base).where(F.col("Revenue").isNotNull())
+    s = session_reports.sessions(spark, base, ["Revenue", "PageValues"]).where(F.col("Revenue").isNotNull())
     labelled = s.select(F.when(F.col("Revenue"), "Purchase").otherwise("No Purchase").alias("label"), "PageValues")
     return distribution.box_stats(labelled, "label", "PageValues")
 

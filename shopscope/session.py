@@ -28,27 +28,33 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for staged tables and checkpoints.
 
-    Jobs that cut lineage or stage intermediate tables write there, never to a
-    machine-local folder.  ``spark.checkpoint.dir`` is read from the session;
-    only when it is unset (a local test session) is a temporary folder chosen
-    and set.
+    It is ``spark.checkpoint.dir`` as the cluster sets it.  Only when that is
+    unset (a local test session) is a temporary folder chosen, and it is set
+    as the context's checkpoint directory, never as a session setting.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="shopscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    if base:
+        return base
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return os.path.dirname(current.rstrip("/"))
+    base = tempfile.mkdtemp(prefix="shopscope-ckpt-")
+    sc.setCheckpointDir(base)
+    return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a shared directory to write to."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="shopscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    """Make sure ``DataFrame.checkpoint`` has a shared directory; return the root folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder (not yet created) under the shared checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Above this many distinct levels a code table is joined instead of inlined.
@@ -25,20 +25,22 @@ def distinct_levels(df: DataFrame, col: str, limit: int = MAX_INLINE_LEVELS) ->
     return sorted(r[0] for r in rows)
 
 
-def label_encode(df: DataFrame, col: str, out: str, fit_on: DataFrame | None = None) -> DataFrame:
+def label_encode(df: DataFrame, col: str, out: str, fit_on: DataFrame | None = None, max_inline: int = MAX_INLINE_LEVELS) -> DataFrame:
     """0-based codes of ``col`` in alphabetical (binary) order of the levels seen in ``fit_on``.
 
     Few levels are inlined as an array lookup; many levels are ranked in a
     small distinct table and joined.
     """
     src = fit_on if fit_on is not None else df
-    levels = distinct_levels(src, col)
+    levels = distinct_levels(src, col, max_inline)
     if levels is not None:
         arr = F.array(*[F.lit(v) for v in levels])
         return df.withColumn(out, (F.nullif(F.array_position(arr, F.col(col)), F.lit(0)) - 1).cast("int"))
-    codes = src.where(F.col(col).isNotNull()).select(col).distinct()
-    codes = codes.withColumn(out, (F.dense_rank().over(Window.orderBy(F.col(col).cast("binary"))) - 1).cast("int"))
-    return df.join(codes, col, "left")
+    from shopscope.operators.ordering import rank_rows
+
+    # Distinct levels ranked without a single-task window (string order is binary order).
+    codes = rank_rows(src.where(F.col(col).isNotNull()).select(col).distinct(), [F.col(col)], rank_name=out)
+    return df.join(codes.withColumn(out, F.col(out).cast("int")), col, "left")
 
 
 def standard_scaling(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:

@@ -24,6 +24,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscope.session import ensure_checkpoint_dir
+
 _B = "_range"
 SAMPLE_PER_RANGE = 64
 
@@ -101,6 +103,10 @@ def cumulative(
     staged = df
     for name, expr in sums.items():
         staged = staged.withColumn(f"_v_{name}", expr)
+    # The input is read three times (count, key sample, ranking): materialize it
+    # once in the shared checkpoint folder, which also cuts its lineage.
+    ensure_checkpoint_dir(spark)
+    staged = staged.checkpoint(eager=True)
     bounds = _boundaries(staged, keys, n)
     bucket = F.lit(0)
     for b in bounds:

@@ -63,7 +63,8 @@ def histogram(long: DataFrame, key: str, value: str, bins: int | dict) -> DataFr
         (F.col("lo") + F.col("bin") * step).alias("lower"),
         F.when(F.col("bin") + 1 == F.col("k"), F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * step).alias("upper"),
     )
-    return grid.join(counted, [key, "bin"], "left").na.fill({"count": 0}).select(key, "bin", "lower", "upper", "count")
+    # The grid has one row per key and bin (bounded by keys x bins): broadcast it.
+    return F.broadcast(grid).join(counted, [key, "bin"], "left").na.fill({"count": 0}).select(key, "bin", "lower", "upper", "count")
 
 
 def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:

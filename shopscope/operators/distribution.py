@@ -5,9 +5,7 @@ and a robust local-regression trend.  These are the data behind charts.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -179,3 +179,20 @@ def test_level_codes_agree_inline_and_joined(spark):
     inline = sorted((tuple(r) for r in label_encode(df, "x", "c").collect()), key=str)
     joined = sorted((tuple(r) for r in label_encode(df, "x", "c", max_inline=2).collect()), key=str)
     assert inline == joined == [("B", 0), ("a", 1), ("a", 1), ("b", 2), ("é", 3), (None, None)]
+
+
+def test_histogram_auto_matches_numpy(spark, odd):
+    vals = np.array([r[0] for r in sal.kept_reports(spark, odd).select("salary_in_usd").collect()], dtype=float)
+    counts, edges = np.histogram(vals, bins="auto")
+    got = sorted(sal.salary_histogram_auto(spark, odd).collect(), key=lambda r: r.bin)
+    assert [r["count"] for r in got] == counts.tolist()
+    assert np.allclose([r.lower for r in got], edges[:-1]) and np.allclose([r.upper for r in got], edges[1:])
+
+
+def test_density_matches_numpy(spark, odd):
+    vals = np.array([r[0] for r in sal.kept_reports(spark, odd).select("salary_in_usd").collect()], dtype=float)
+    h = vals.std(ddof=1) * len(vals) ** (-0.2)
+    xs = np.linspace(vals.min() - 3 * h, vals.max() + 3 * h, 200)
+    want = np.exp(-0.5 * ((xs[:, None] - vals[None, :]) / h) ** 2).sum(1) / (len(vals) * h * np.sqrt(2 * np.pi))
+    got = sorted(sal.salary_density(spark, odd).collect(), key=lambda r: r.point)
+    assert np.allclose([r.x for r in got], xs) and np.allclose([r.density for r in got], want, rtol=1e-9, atol=0)

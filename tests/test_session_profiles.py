@@ -42,3 +42,19 @@ def test_histogram_counts_sum_to_non_missing(spark, odd):
     desc = {r.column_name: r["count"] for r in sp.session_describe(spark, odd).collect()}
     for r in hist:
         assert r["sum(count)"] == desc[r.column_name]
+
+
+def test_approx_quartiles_rank_error(spark, sf001):
+    import numpy as np
+
+    from shopscope.functions.columns import SESSION_NUMERIC
+    from shopscope.plans.session_reports import sessions
+
+    data = sessions(spark, sf001, SESSION_NUMERIC).toPandas()
+    for r in sp.approx_session_quantiles(spark, sf001).collect():
+        v = np.sort(data[r.column_name].astype(float).dropna().to_numpy())
+        n = len(v)
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            lo, hi = np.searchsorted(v, q, "left"), np.searchsorted(v, q, "right")
+            assert q in v
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n

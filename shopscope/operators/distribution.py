@@ -35,19 +35,26 @@ def histogram(long: DataFrame, key: str, value: str, bins: int | dict) -> DataFr
     ``long`` holds (key, value) rows with NULL/NaN already removed.  ``bins`` is
     a number or a per-key mapping.  Bins run from min to max; a constant column
     uses min - 0.5 .. min + 0.5.  Output: key, bin, lower, upper, count.
+
+    The per-key ranges are an aggregate inside the same plan (one row per key,
+    broadcast to the counting join), so no statistics travel through the driver.
     """
-    spark = long.sparkSession
-    stats = long.groupBy(key).agg(F.min(value).cast("double").alias("lo"), F.max(value).cast("double").alias("hi")).collect()
-    rows = []
-    for r in stats:
-        lo, hi = r["lo"], r["hi"]
-        if lo == hi:
-            lo, hi = lo - 0.5, hi + 0.5
-        k = bins[r[key]] if isinstance(bins, dict) else bins
-        rows.append((r[key], float(lo), float(hi), int(k)))
-    kt = long.schema[key].dataType.simpleString()
-    ranges = spark.createDataFrame(rows, f"`{key}` {kt}, lo double, hi double, k int")
     x = F.col(value).cast("double")
+    stats = long.groupBy(key).agg(F.min(x).alias("_min"), F.max(x).alias("_max"))
+    same = F.col("_min") == F.col("_max")
+    if isinstance(bins, dict):
+        items = []
+        for k_, v_ in bins.items():
+            items += [F.lit(k_), F.lit(int(v_))]
+        k_expr = F.element_at(F.create_map(*items), F.col(key))
+    else:
+        k_expr = F.lit(int(bins))
+    ranges = stats.select(
+        key,
+        F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("lo"),
+        F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("hi"),
+        k_expr.cast("int").alias("k"),
+    )
     counted = (
         long.join(F.broadcast(ranges), key)
         .select(key, _bin_index(x, F.col("lo"), F.col("hi"), F.col("k")).alias("bin"))

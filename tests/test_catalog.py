@@ -131,3 +131,16 @@ def test_rejects_match_sql(spark, odd):
     from tests.oracle import assert_same
 
     assert_same(catalog.page_rejects(spark, odd), odd, reference_sql("page_rejects"))
+
+
+def test_csv_reader_fails_on_rows_that_do_not_parse(spark, tmp_path):
+    from shopscope.sources.csv_files import read_text_csv
+    from shopscope.sources.tables import SALARY_REPORTS
+
+    path = tmp_path / "bad"
+    path.mkdir()
+    header = ",".join(f.name for f in SALARY_REPORTS.fields)
+    # A made-up export line whose salary is not a number.
+    (path / "part-0.csv").write_text(header + "\n1,2024,Data Analyst,Full-Time,Entry,Junior,lots,USD,1,US,US,M\n")
+    with pytest.raises(Exception):
+        read_text_csv(spark, str(path), SALARY_REPORTS).collect()

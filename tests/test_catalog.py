@@ -144,3 +144,11 @@ def test_csv_reader_fails_on_rows_that_do_not_parse(spark, tmp_path):
     (path / "part-0.csv").write_text(header + "\n1,2024,Data Analyst,Full-Time,Entry,Junior,lots,USD,1,US,US,M\n")
     with pytest.raises(Exception):
         read_text_csv(spark, str(path), SALARY_REPORTS).collect()
+
+
+def test_parser_lowercases_tags_and_decodes_attribute_entities():
+    # Made-up markup: upper-case tags, an entity inside an attribute, a stray end tag.
+    page = '<H1 ITEMPROP="name">A&eacute;</H1></span><div class="price&#32;price_redesign" id="PDP_productPrice">1</div>'
+    f = hf.single_price_fields(page)
+    assert f["product_name"] == "Aé"
+    assert f["price"] == "1"

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.llm.spans import NOT_ALPHANUMERIC, Words, blocks, byte_table, find_words, run_hashes
+from shopscope.llm.spans import NOT_ALPHANUMERIC, Words, blocks, byte_table, find_words, run_hashes, sliding_min
 from shopscope.llm.tables import benchmark, documents
 from shopscope.session import shared_dir
 
@@ -41,7 +41,7 @@ def winnow(hashes: np.ndarray, first: np.ndarray, window: int) -> np.ndarray:
     """
     if len(hashes) < window:
         return np.zeros(0, np.int64)
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, window).min(1)
+    lowest = sliding_min(hashes, window)
     whole = first[window - 1 :] - first[: len(lowest)] == window - 1
     best = np.zeros(len(hashes), np.uint64)
     for step in range(window):

@@ -119,3 +119,13 @@ def find_words(texts: list[bytes], is_word: np.ndarray) -> Words:
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
+
+
+def sliding_min(values: np.ndarray, window: int) -> np.ndarray:
+    """The smallest of each ``window`` successive values."""
+    if len(values) < window:
+        return values[:0]
+    least, size = values, 1
+    while 2 * size <= window:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    return least if size == window else np.minimum(least[: len(values) - window + 1], least[window - size :])

@@ -128,6 +128,7 @@ class Encoder:
         self.classes = np.frombuffer(zlib.decompress(vocabulary.classes), np.uint8)
         whole = tiktoken.Encoding("merges", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.ranks, special_tokens={})
         self.merge = whole.encode_ordinary
+        self.bytes = {i: text for text, i in vocabulary.ranks.items()}
         self.merged: dict[int, list[int]] = {}
 
     def _distinct(self, joined: str, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
@@ -168,9 +169,13 @@ class Encoder:
             counts[row] = len(ids)
         return counts
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The token ids of each text."""
-        special = self._special(texts)
+    def text(self, ids: list[int]) -> str:
+        """The text that ordinary tokens stand for."""
+        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+    def ids(self, texts: list[str], ordinary: bool = False) -> list[np.ndarray]:
+        """The token ids of each text; special strings in it are ordinary text if asked for."""
+        special = {} if ordinary else self._special(texts)
         joined, codes, starts, ends, firsts = pre_tokens(["" if i in special else t for i, t in enumerate(texts)], self.classes)
         hashes, first, which = np.unique(span_hashes(codes, starts, ends), return_index=True, return_inverse=True)
         single, rest = self._distinct(joined, hashes, starts[first], ends[first])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.llm.spans import NOT_ALPHANUMERIC, Words, blocks, byte_table, find_words, run_hashes, sliding_min
-from shopscope.llm.tables import benchmark, documents
+from shopscope.llm.tables import benchmark, documents, new_name
 from shopscope.session import shared_dir
 
 WINDOW_WORDS = 13
@@ -170,7 +170,6 @@ def find_contamination(docs: DataFrame, items: DataFrame, column: str = "found",
     are compared in further passes over the documents, which are stored in between.
     """
     spark = docs.sparkSession
-    columns = docs.columns
     found = None
     for rows in item_passes(items, limit):
         compare = _comparison(spark.sparkContext.broadcast(index_items(rows, window)))
@@ -181,7 +180,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, column: str = "found",
             found.write.parquet(stored)
             docs, earlier = spark.read.parquet(stored), F.col(column)
         found = docs.withColumn(column, compare(F.col("text").cast("string"), earlier))
-    return found.select(*columns, column)
+    return found
 
 
 def is_contaminated(column: str = "found") -> Column:
@@ -189,6 +188,12 @@ def is_contaminated(column: str = "found") -> Column:
     return (F.col(f"{column}.n_hit") > 0) & (20 * F.col(f"{column}.n_hit") >= F.col(f"{column}.n_words"))
 
 
+def drop_contaminated_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without the contaminated ones; rows are judged one by one."""
+    column = new_name("found", docs)
+    return find_contamination(docs, items, column).where(~is_contaminated(column)).drop(column)
+
+
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in which items."""
     found = find_contamination(documents(spark, tables).select("doc_id", "text"), benchmark(spark, tables))

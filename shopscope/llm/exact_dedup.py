@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.llm.tables import documents
+from shopscope.llm.tables import documents, keep_rows, row_keys
 from shopscope.session import shared_dir
 
 #: Texts per shard when an index is made.
@@ -24,6 +24,8 @@ SHARD_ROWS = 10_000
 #: Parts in which equal digests are counted before they meet in their shard.
 PARTS = 64
 SLOTS = 4
+#: Stands for a null id, which comes after all others.
+NO_ID = 2**63 - 1
 MAX_MOVES = 200
 INDEX = "shard long, filter binary, digests array<binary>, firsts array<struct<id: bigint, row: bigint>>, counts array<bigint>"
 CHANGES = "shard long, digest binary, first struct<id: bigint, row: bigint>, count long"
@@ -149,32 +151,42 @@ def normalized(text: str = "text") -> Column:
     return F.regexp_replace(F.coalesce(F.col(text).cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def group_equal_texts(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, the ``keep_id`` of its group, ``group_size``, ``kept`` and ``text_sha256``.
-
-    Of equal texts the row with the smallest ``doc_id`` is kept.  Null ids come last; of rows that
-    repeat the smallest id only one is kept.  Columns beside ``doc_id`` and ``text`` are ignored.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The stored digests of ``docs`` with the first text and the size of their group."""
     spark = docs.sparkSession
     stored = shared_dir(spark, "digests")
-    last = F.lit(2**63 - 1)
     docs.select(
         "doc_id",
-        F.coalesce(F.col("doc_id").cast("long"), last).alias("id"),
+        *row_keys(),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
         F.monotonically_increasing_id().alias("row"),
         F.unhex(F.sha2(normalized().cast("binary"), 256)).alias("digest"),
     ).write.parquet(stored)
     texts = spark.read.parquet(stored)
     index = update_index(None, texts.select("digest", "id", "row"), max(1, texts.count() // SHARD_ROWS))
-    return texts.join(live_digests(index), "digest").select(
+    return texts.join(live_digests(index), "digest")
+
+
+def group_equal_texts(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, the ``keep_id`` of its group, ``group_size``, ``kept`` and ``text_sha256``.
+
+    Of equal texts the row with the smallest ``doc_id`` is kept.  Null ids come last; of rows that
+    repeat the smallest id only one is kept.  Columns beside ``doc_id`` and ``text`` are ignored.
+    """
+    return _grouped(docs).select(
         "doc_id",
-        F.when(F.col("first.id") < last, F.col("first.id")).cast(docs.schema["doc_id"].dataType).alias("keep_id"),
+        F.when(F.col("first.id") < NO_ID, F.col("first.id")).cast(docs.schema["doc_id"].dataType).alias("keep_id"),
         F.col("count").alias("group_size"),
         (F.col("row") == F.col("first.row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
+def drop_equal_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, chosen as ``group_equal_texts`` does."""
+    return keep_rows(docs, _grouped(docs).where(F.col("row") == F.col("first.row")))
+
+
 def equal_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are equal but for white space, and which one of each group stays."""
     return group_equal_texts(documents(spark, tables))

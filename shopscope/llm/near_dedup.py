@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from shopscope.llm.components import connect
 from shopscope.llm.spans import WHITE_SPACE, blocks, byte_table, find_words
-from shopscope.llm.tables import documents
+from shopscope.llm.tables import documents, keep_rows, row_keys
 from shopscope.session import shared_dir
 
 SHINGLE_WORDS = 4
@@ -154,6 +154,19 @@ def link_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return prints.select("print").mapInArrow(send, "bucket long, prints binary").groupBy("bucket").applyInArrow(meet, "a long, b long")
 
 
+def _grouped(docs: DataFrame, distance: int) -> DataFrame:
+    """The stored fingerprints of ``docs`` with the smallest fingerprint and ``doc_id`` of their component."""
+    spark = docs.sparkSession
+    stored = shared_dir(spark, "fingerprints")
+    docs.select("doc_id", *row_keys(), fingerprint(F.col("text").cast("string")).alias("print")).write.parquet(stored)
+    prints = spark.read.parquet(stored)
+    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    members = connect(link_fingerprints(firsts, distance))
+    rooted = firsts.join(members, F.col("print") == F.col("a"), "left").select("print", "first", F.coalesce("b", "print").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(rooted.join(smallest, "root").select("print", "root", "component_id"), "print")
+
+
 def group_near_texts(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -162,16 +175,14 @@ def group_near_texts(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
     are linked like others.  Null ids are passed over for the smallest id, repeated rows share
     their component, and columns beside ``doc_id`` and ``text`` are ignored.
     """
-    spark = docs.sparkSession
-    stored = shared_dir(spark, "fingerprints")
-    docs.select("doc_id", fingerprint(F.col("text").cast("string")).alias("print")).write.parquet(stored)
-    prints = spark.read.parquet(stored)
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    members = connect(link_fingerprints(firsts, distance))
-    rooted = firsts.join(members, F.col("print") == F.col("a"), "left").select("print", "first", F.coalesce("b", "print").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("print", "component_id")
-    return prints.join(named, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(docs, distance).select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_texts(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """``docs`` with one row of each component: the one with the smallest ``doc_id``, null ids last."""
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "check")
+    first = _grouped(docs, distance).groupBy("root").agg(F.min(order).alias("row"))
+    return keep_rows(docs, first.select("row.key", "row.check"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import DoubleType
 
 from shopscope.llm.spans import WHITE_SPACE, blocks, byte_table, find_words, mix
 from shopscope.llm.tables import documents, labels
@@ -129,15 +129,14 @@ def train(docs: DataFrame, marks: DataFrame, limit: int = LABELLED_TEXTS) -> Pai
     return fit_pairs(values, rows.column("quality").to_numpy() == 1)
 
 
-def score(docs: DataFrame, model: PairwiseModel, column: str = "score") -> DataFrame:
-    """``docs`` with the quality of each whole text from 0 to 1; null counts as empty.  No row leaves its partition."""
+def score(text: Column, model: PairwiseModel) -> Column:
+    """The quality of a whole text from 0 to 1; null counts as empty."""
 
-    @F.pandas_udf(T.DoubleType())
-    def scores(texts):
-        found = [model.scores(measure(rows)) for _, rows in blocks(pa.Array.from_pandas(texts, type=pa.large_string()))]
-        return type(texts)(np.concatenate(found) if found else [])
+    @F.arrow_udf(DoubleType())
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(model.scores(measure(rows)) for _, rows in blocks(texts))]))
 
-    return docs.withColumn(column, scores(F.col("text").cast("string")))
+    return scores(text.cast("string"))
 
 
 def held_out() -> Column:
@@ -145,8 +144,14 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
+def drop_bad_texts(docs: DataFrame, model: PairwiseModel) -> DataFrame:
+    """``docs`` without those that score under ``GOOD``; rows are judged one by one."""
+    return docs.where(score(F.col("text"), model) >= GOOD)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The quality of every document, learned from the labels that are not held out."""
     docs = documents(spark, tables).select("doc_id", "text")
     model = train(docs, labels(spark, tables).where(~held_out()))
-    return score(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", score(F.col("text"), model).alias("score"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -117,16 +117,19 @@ def _count_windows(rows: pa.Table) -> pa.Table:
 @F.arrow_udf(KEPT)
 def _remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     out = []
+    kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
     for row, some in blocks(texts):
         words = words_of(some)
+        found = []
         for text, count in enumerate(words.counts().tolist()):
             begin = int(words.firsts[text])
             keep = np.ones(count, bool)
             for part in ranges[row + text].as_py() or ():
                 keep[part["first"] : part["end"]] = False
             kept = some[text].split() if keep.all() else [words.data[words.starts[i] : words.ends[i]] for i in (begin + np.flatnonzero(keep)).tolist()]
-            out.append({"n_words": count, "n_removed": count - len(kept), "kept": b" ".join(kept).decode("utf-8", "replace")})
-    return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
+            found.append({"n_words": count, "n_removed": count - len(kept), "kept": b" ".join(kept).decode("utf-8", "replace")})
+        out.append(pa.array(found, kind))
+    return pa.concat_arrays(out) if out else pa.array([], kind)
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,3 +31,25 @@ def conversations(spark: SparkSession, tables: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def new_name(name: str, table: DataFrame) -> str:
+    """``name``, made longer until no column of the table has it."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def row_keys() -> list[Column]:
+    """Two hashes of ``doc_id`` and ``text`` that tell all rows apart but true copies; nulls are values like others."""
+    return [F.xxhash64("doc_id", "text").alias("key"), F.hash("text", "doc_id").alias("check")]
+
+
+def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_keys`` are in ``chosen`` (``key``, ``check``), one of each set of true copies."""
+    key, check = new_name("key", docs), new_name("check", docs)
+    names = [f"`{column}`" for column in docs.columns]
+    keys = [column.alias(name) for column, name in zip(row_keys(), (key, check), strict=True)]
+    chosen = chosen.select(F.col("key").alias(key), F.col("check").alias(check)).distinct()
+    return docs.select(*names, *keys).join(chosen, [key, check]).dropDuplicates([key, check]).select(*names)

@@ -28,7 +28,7 @@ LETTER, NUMBER, SPACE, OTHER, END = range(5)
 #: Characters with the Unicode property White_Space.
 SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Merged pre-tokens that a worker remembers between blocks.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def character_classes(tokenizer: Tokenizer) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Words and runs of words over whole batches of texts, in NumPy.
 
-Texts are worked on in blocks of a few megabytes: one array holds all texts of a
+Texts are worked on in blocks of about a megabyte: one array holds all texts of a
 block, so the cost of a call is shared by thousands of words.  Memory is bounded by
 the block, or by one text where that is longer.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers = np.ones(1, np.uint64)
@@ -37,7 +37,8 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, lis
     """The texts as UTF-8 in blocks of about ``limit`` bytes, each with its first row; null counts as empty."""
     rows: list[bytes] = []
     first = size = 0
-    for row, text in enumerate(texts.cast(pa.large_binary())):
+    pa.default_memory_pool().release_unused()  # what earlier batches took
+    for row, text in enumerate(texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary())):
         data = text.as_py() or b""
         if rows and size + len(data) > limit:
             yield first, rows

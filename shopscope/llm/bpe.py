@@ -42,10 +42,11 @@ def character_classes(tokenizer: Tokenizer) -> np.ndarray:
     names = [unicodedata.category(chr(code)) for code in range(0x34000)]
     table[:0x34000] = [kinds.get(name[0], OTHER) for name in names]
     unknown = np.array([code for code, name in enumerate(names) if name == "Cn"])
-    for probe, kind in (("a", LETTER), ("1", NUMBER)):
-        found = tokenizer.pre_tokenizer.pre_tokenize_str("\n".join(probe + chr(code) for code in unknown))
-        joined = [start // 3 for _, (start, end) in found if end - start == 2 and start % 3 == 0]
-        table[unknown[joined]] = kind
+    for some in np.array_split(unknown, 50):
+        for probe, kind in (("a", LETTER), ("1", NUMBER)):
+            found = tokenizer.pre_tokenizer.pre_tokenize_str("\n".join(probe + chr(code) for code in some))
+            joined = [start // 3 for _, (start, end) in found if end - start == 2 and start % 3 == 0]
+            table[some[joined]] = kind
     table[SPACES] = SPACE
     return table
 
@@ -100,11 +101,11 @@ class Vocabulary:
         classes = character_classes(tokenizer)
         self.classes = zlib.compress(classes.tobytes(), 1)
         texts = [text for text in (t.decode("utf-8", "replace") for t in self.ranks) if "\ufffd" not in text]
-        proved = [
-            (text, found.ids[0])
-            for text, found in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True)
-            if len(found.ids) == 1
-        ]
+        proved = []
+        for first in range(0, len(texts), 1000):  # in parts, as each encoding takes much memory
+            some = texts[first : first + 1000]
+            encoded = tokenizer.encode_batch(some, add_special_tokens=False)
+            proved += [(text, found.ids[0]) for text, found in zip(some, encoded, strict=True) if len(found.ids) == 1]
         _, codes, starts, ends, firsts = pre_tokens([text for text, _ in proved], classes)
         alone = np.diff(firsts) == 1
         hashes = span_hashes(codes, starts, ends)[firsts[:-1][alone]]
@@ -113,6 +114,12 @@ class Vocabulary:
         self.ids = np.array([i for _, i in proved], np.uint32)[alone][order]
 
 
+@lru_cache(1)
+def vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a tokenizer file, proved once in a process."""
+    return Vocabulary(path)
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary: itself where it can be seen, else one from 256 on."""
     seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopscope.llm.bpe import Vocabulary, encoder
+from shopscope.llm.bpe import encoder, vocabulary
 from shopscope.session import shared_dir
 
 #: Bytes that tell a turn from others with the same turns before it.
@@ -84,10 +84,10 @@ def prefix_tree(turns: DataFrame, tokenizer: str) -> DataFrame:
     loss counts on the node's ``ids`` from ``learned_first`` up to ``learned_end``: what an assistant says.
     """
     spark = turns.sparkSession
-    vocabulary = Vocabulary(tokenizer)
+    words = vocabulary(tokenizer)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, begin = encoder(vocabulary), 0
+        encode, begin = encoder(words), 0
         for batch in batches:
             roles = batch.column("role").to_pylist()
             texts = [part for turn in zip(roles, batch.column("text").to_pylist(), strict=True) for part in parts(*turn)]
@@ -138,11 +138,11 @@ def prefixes(path: str = "path") -> Column:
 
 def read_back(turns: DataFrame, tree: DataFrame, tokenizer: str) -> DataFrame:
     """Each conversation as the tree holds it: ``conv_id``, its ``formatted`` text and the ``learned`` texts in order."""
-    vocabulary = Vocabulary(tokenizer)
+    words = vocabulary(tokenizer)
     kind = turns.schema["conv_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = encoder(vocabulary).text
+        decode = encoder(words).text
         for batch in batches:
             formatted, learned = [], []
             for nodes in batch.column(1):

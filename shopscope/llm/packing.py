@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopscope.llm.bpe import Vocabulary, encoder
+from shopscope.llm.bpe import encoder, vocabulary
 from shopscope.llm.runs import Segment, place_by_rank
 from shopscope.llm.spans import blocks
 from shopscope.llm.tables import default_tokenizer, documents
@@ -78,12 +78,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` (of the ids
     as little-endian unsigned 32-bit numbers) and, if asked for, ``ids``.
     """
-    vocabulary = Vocabulary(tokenizer)
+    words = vocabulary(tokenizer)
     fields = [("doc_id", docs.schema["doc_id"].dataType), ("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()), ("ids_crc32", T.LongType())]
     schema = T.StructType([T.StructField(*f) for f in fields + [("ids", T.ArrayType(T.IntegerType()))] * with_ids])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode = encoder(words)
         for batch in batches:
             for first, texts in blocks(batch.column(1)):
                 rows, found, pieces = [], [], []

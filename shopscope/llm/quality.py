@@ -92,12 +92,14 @@ def fit_pairs(measures: np.ndarray, good: np.ndarray, penalty: float = 1.0, step
     winners, losers = np.flatnonzero(good), np.flatnonzero(~good)
     weights = np.zeros(measures.shape[1])
     if len(winners) and len(losers):
-        chosen = np.random.default_rng(7).integers(0, len(winners), (len(losers), PAIRS_PER_TEXT))
-        pairs = (standard[winners[chosen]] - standard[losers][:, None]).reshape(-1, measures.shape[1])
+        chosen = np.random.default_rng(7).integers(0, len(winners), (PAIRS_PER_TEXT, len(losers)))
         for _ in range(steps):
-            lost = 1 / (1 + np.exp(np.clip(pairs @ weights, -500, 500)))
-            slope = pairs.T @ lost - penalty * weights
-            curve = (pairs * (lost * (1 - lost))[:, None]).T @ pairs + penalty * np.eye(len(weights))
+            slope, curve = -penalty * weights, penalty * np.eye(len(weights))
+            for some in chosen:
+                pairs = standard[winners[some]] - standard[losers]
+                lost = 1 / (1 + np.exp(np.clip(pairs @ weights, -500, 500)))
+                slope += pairs.T @ lost
+                curve += (pairs * (lost * (1 - lost))[:, None]).T @ pairs
             step = np.linalg.solve(curve, slope)
             weights += step
             if np.abs(step).max() < 1e-6:
@@ -125,7 +127,7 @@ def train(docs: DataFrame, marks: DataFrame, limit: int = LABELLED_TEXTS) -> Pai
                 yield pa.RecordBatch.from_arrays([pa.array(list(measure(texts))), batch.column(1).slice(first, len(texts))], names=["measures", "quality"])
 
     rows = known.select("text", "quality").mapInArrow(measured, "measures array<double>, quality int").toArrow()
-    values = np.array(rows.column("measures").to_pylist()).reshape(rows.num_rows, -1)
+    values = rows.column("measures").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, measure([b""]).shape[1])
     return fit_pairs(values, rows.column("quality").to_numpy() == 1)
 
 

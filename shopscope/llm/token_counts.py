@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopscope.llm.bpe import Vocabulary, encoder
+from shopscope.llm.bpe import encoder, vocabulary
 from shopscope.llm.spans import blocks
 from shopscope.llm.tables import default_tokenizer, documents
 
@@ -26,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, id_column: s
     tokens.  Null ids and repeated rows are kept as they are, other columns are ignored,
     and an empty table gives an empty result.  No row leaves its partition.
     """
-    vocabulary = Vocabulary(tokenizer)
+    words = vocabulary(tokenizer)
     schema = T.StructType([
         T.StructField(id_column, docs.schema[id_column].dataType),
         T.StructField("n_bytes", T.LongType()),
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, id_column: s
     ])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode = encoder(words)
         for batch in batches:
             for first, texts in blocks(batch.column(1)):
                 counts = encode.counts([t.decode("utf-8", "replace") for t in texts])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopscope.operators import ordering
 from shopscope.operators.features import log1p_or_null, one_hot, one_hot_levels
 from shopscope.plans.session_reports import sessions
+from shopscope.session import case_sensitive
 from shopscope.sources.tables import read_table
 
 SEED = 42
@@ -100,7 +101,7 @@ def restore_names(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def session_model_features(spark: SparkSession, base: str) -> DataFrame:
     """The numeric training table of all sessions."""
-    return model_features_of(sessions(spark, base, MODEL_INPUT))
+    return model_features_of(sessions(case_sensitive(spark), base, MODEL_INPUT))
 
 
 def align_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -112,6 +113,7 @@ def align_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def score_request_alignment(spark: SparkSession, base: str) -> DataFrame:
     """Scoring requests aligned to the training feature list of the session table."""
+    spark = case_sensitive(spark)
     spec = feature_spec(sessions(spark, base, CATEGORICAL))
     return align_requests(read_table(spark, base, "score_requests"), spec)
 
@@ -148,8 +150,11 @@ def smote_oversample(spark: SparkSession, base: str) -> DataFrame:
     """All complete labelled sessions plus synthetic purchasing sessions to balance the classes."""
     from shopscope.operators.smote import smote
 
-    s = sessions(spark, base, MODEL_INPUT)
+    s = sessions(case_sensitive(spark), base, MODEL_INPUT)
     spec = feature_spec(s)
     rows = complete_training_rows(model_features_safe(s, spec), spec)
-    out = smote(rows, "session_id", "Revenue", safe_names(spec), k=5, seed=SEED).drop("draw")
-    return restore_names(out, spec)
+    out = smote(rows, "session_id", "Revenue", safe_names(spec), k=5, seed=SEED)
+    first = len(NUMERIC_FEATURES) + 1
+    names = safe_names(spec)
+    ordered = out.select("source_session_id", "neighbour_session_id", "synthetic", *names[:first], "Revenue", *names[first:])
+    return restore_names(ordered, spec)

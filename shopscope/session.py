@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import getpass
 import os
 import tempfile
 import uuid
@@ -29,11 +30,11 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for staged tables and checkpoints.
+    """The shared folder for staged tables, checkpoints and saved models.
 
-    It is ``spark.checkpoint.dir`` as the cluster sets it.  Only when that is
-    unset (a local test session) is a temporary folder chosen, and it is set
-    as the context's checkpoint directory, never as a session setting.
+    It is ``spark.checkpoint.dir`` as the cluster sets it, or the context's checkpoint
+    directory.  Where neither is set, it is a fixed folder on Hadoop's default file system, so
+    one job finds the models of another.  A cluster needs a file system that all machines share.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
@@ -42,9 +43,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
-    base = tempfile.mkdtemp(prefix="shopscope-ckpt-")
-    sc.setCheckpointDir(base)
-    return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
+    default = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+    if default.getUri().getScheme() != "file":
+        return f"{default.getHomeDirectory()}/shopscope"
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return os.path.join(tempfile.gettempdir(), f"shopscope-{getpass.getuser()}")
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` in which columns may differ by case only; ``spark`` itself stays as it is."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -59,3 +59,17 @@ def test_stratified_split_quota(spark, odd):
 
 def test_stratified_folds_match_sql(spark, odd):
     assert_same(pf.session_stratified_folds(spark, odd), odd, reference_sql("session_stratified_folds"))
+
+
+def test_feature_tables_can_be_written(spark, odd, tmp_path):
+    """Level names that differ only by case survive Parquet, and the caller's session is unchanged."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    for job in (pf.session_model_features, pf.score_request_alignment, pf.smote_oversample):
+        table = job(spark, odd)
+        path = str(tmp_path / job.__name__)
+        table.write.parquet(path)
+        assert table.sparkSession.read.parquet(path).columns == table.columns
+        assert {"Month_Dec", "Month_dec"} <= set(table.columns)
+    assert table.columns[:3] == ["source_session_id", "neighbour_session_id", "synthetic"]
+    assert table.columns[13:16] == ["Weekend", "Revenue", next(c for c in table.columns if c.startswith("Month_"))]
+    assert spark.conf.get("spark.sql.caseSensitive") == before

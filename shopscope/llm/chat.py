@@ -46,8 +46,15 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, to bound what is decoded at once."""
     for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small(batches):
         at, paths, roles, texts, ends = [], [], [], [], []
         for row, turns in enumerate(batch.column(1)):
             path = b""
@@ -88,7 +95,7 @@ def prefix_tree(turns: DataFrame, tokenizer: str) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, begin = encoder(words), 0
-        for batch in batches:
+        for batch in small(batches):
             roles = batch.column("role").to_pylist()
             texts = [part for turn in zip(roles, batch.column("text").to_pylist(), strict=True) for part in parts(*turn)]
             ids = encode.ids(texts, ordinary=True)
@@ -143,7 +150,7 @@ def read_back(turns: DataFrame, tree: DataFrame, tokenizer: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoder(words).text
-        for batch in batches:
+        for batch in small(batches):
             formatted, learned = [], []
             for nodes in batch.column(1):
                 nodes = nodes.as_py()

@@ -1,30 +1,43 @@
 """Format conversations for training as a prefix tree, so that shared first turns are emitted once.
 
-A node of the tree is a turn together with all turns before it.  Nodes are written depth first
-as one stream of tokens.  Each has the position that its first token has in its conversation,
-and the intervals of the stream that hold its ancestors, which are all it may attend to.
+Conversations are sorted by a path of turn hashes, which is the depth-first order of the tree.
+Each then adds only the branch that it doesn't share with the one before.  The tokens of all
+branches make one stream per part of the table.  A branch has the position that its first token
+has in its conversation, and the intervals of the stream that hold its earlier turns, which are
+all it may attend to besides itself.
+
+Every part is a tree of its own, so attention never leaves it: the first conversation of a part is
+written whole, also where it shares turns with the last one of the part before.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.llm.bpe import encoder, vocabulary
-from shopscope.session import shared_dir
+from shopscope.llm.spans import BLOCK_BYTES
 
-#: Bytes that tell a turn from others with the same turns before it.
+#: Bytes of a path that stand for one turn.
 KEY_BYTES = 12
 #: A formatted turn.  A backslash before a character makes it ordinary text.
-TURN = re.compile(r"### ((?:\\[\s\S]|[^\\:])*): ((?:\\[\s\S]|[^\\])*?)</turn>\n")
+TURN = re.compile(r"### ((?:[^\\:]++|\\[\s\S])*+): ((?:[^\\<]++|\\[\s\S]|<(?!/turn>))*+)</turn>\n")
 LEARNED_ROLE = "assistant"
-NODES = "path binary, ids array<int>, learned_first int, learned_end int, part int, begin long, length long"
+SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+TURNS = pa.list_(pa.struct([("tokens", pa.int32()), ("learned_first", pa.int32()), ("learned_end", pa.int32())]))
+BRANCH = (
+    "part int, number long, start long, position long, attends array<struct<first: long, end: long>>, "
+    "turns array<struct<tokens: int, learned_first: int, learned_end: int>>, ids array<int>"
+)
+SAID = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
 
 def escape(text: str) -> str:
@@ -46,127 +59,133 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, to bound what is decoded at once."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
-
-
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small(batches):
-        at, paths, roles, texts, ends = [], [], [], [], []
-        for row, turns in enumerate(batch.column(1)):
-            path = b""
-            for turn in turns.as_py():
-                role, text = turn["role"] or "", turn["text"] or ""
-                path += blake2b(f"{len(role)} {role}{text}".encode(), digest_size=KEY_BYTES).digest()
-                at.append(row)
-                paths.append(path)
-                roles.append(role)
-                texts.append(text)
-                ends.append(False)
-            ends[-1] = True
-        columns = [batch.column(0).take(pa.array(at, pa.int64())), pa.array(paths, pa.binary()), pa.array(roles, pa.string()), pa.array(texts, pa.string()), pa.array(ends, pa.bool_())]
-        yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "path", "role", "text", "last"])
-
-
-def turn_paths(conversations: DataFrame) -> DataFrame:
-    """One row per turn: ``conv_id``, ``path`` (which continues the path of the turn before), ``role``, ``text`` and ``last``.
+def whole_conversations(rows: DataFrame) -> DataFrame:
+    """One row per conversation: ``conv_id``, its ``turns`` in order, and their ``path``.
 
     Rows of a conversation are ordered by ``turn``, then role and text; repeated rows are turns of
     their own.  Null roles and texts count as empty, and rows without ``conv_id`` make one conversation.
     """
-    turns = conversations.select("conv_id", F.struct("turn", F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text")).alias("row"))
-    kind = conversations.schema["conv_id"].dataType.simpleString()
-    whole = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list("row")).alias("turns"))
-    return whole.mapInArrow(_paths, f"conv_id {kind}, path binary, role string, text string, last boolean")
-
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    turns = rows.select("conv_id", F.struct("turn", role, text).alias("row")).groupBy("conv_id").agg(F.array_sort(F.collect_list("row")).alias("turns"))
+    key = lambda turn: F.substring(F.sha2(F.concat_ws(" ", F.length(turn.role), turn.role, turn.text), 256), 1, 2 * KEY_BYTES)
+    return turns.withColumn("path", F.unhex(F.array_join(F.transform("turns", key), "")))
 
-def prefix_tree(turns: DataFrame, tokenizer: str) -> DataFrame:
-    """The tree of stored ``turns``, one row per node, in the order of ``start``.
 
-    ``start`` is the node's place in the stream of all tokens and ``position`` the place in its
-    conversation; ``attends`` holds the intervals (``first`` up to ``end``) of its ancestors.  The
-    loss counts on the node's ``ids`` from ``learned_first`` up to ``learned_end``: what an assistant says.
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same conversations in batches of about a block of text, to bound what is encoded at once."""
+    for batch in batches:
+        turns = batch.column("turns")
+        sizes = pc.binary_length(turns.flatten().field("text")).to_numpy(zero_copy_only=False)
+        offsets = turns.offsets.to_numpy()
+        before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[offsets[:-1] - offsets[0]]
+        firsts = np.unique(before // BLOCK_BYTES, return_index=True)[1].tolist()
+        for first, end in pairwise([*firsts, batch.num_rows]):
+            yield batch.slice(first, end - first)
+
+
+def shared_turns(path: bytes, other: bytes) -> int:
+    """How many first turns two paths have in common."""
+    steps = min(len(path), len(other)) // KEY_BYTES
+    if path[: steps * KEY_BYTES] == other[: steps * KEY_BYTES]:
+        return steps
+    return next(n for n in range(steps) if path[n * KEY_BYTES : (n + 1) * KEY_BYTES] != other[n * KEY_BYTES : (n + 1) * KEY_BYTES])
+
+
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same intervals, with those that touch made one."""
+    out: list[tuple[int, int]] = []
+    for first, end in spans:
+        if out and out[-1][1] == first:
+            first = out.pop()[0]
+        out.append((first, end))
+    return out
+
+
+def prefix_tree(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """One row per conversation with the branch it adds to the tree, depth first.
+
+    ``part`` and ``number`` give the order; ``start`` is the branch's place in the part's stream of
+    tokens, ``position`` its place in the conversation, and ``attends`` the intervals (``first`` up
+    to ``end``) of the stream that hold the turns before it.  ``ids`` are the new tokens.  ``turns``
+    tells how many belong to each new turn, and from where to where in ``ids`` the loss counts: on
+    what an assistant says.  A copy of the conversation before adds no tokens.
     """
-    spark = turns.sparkSession
     words = vocabulary(tokenizer)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, begin = encoder(words), 0
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, part = encoder(words), TaskContext.get().partitionId()
+        last, stack, number, place = b"", [], 0, 0
         for batch in small(batches):
-            roles = batch.column("role").to_pylist()
-            texts = [part for turn in zip(roles, batch.column("text").to_pylist(), strict=True) for part in parts(*turn)]
-            ids = encode.ids(texts, ordinary=True)
-            heads, bodies = (np.array([len(x) for x in ids[i::3]], np.int64) for i in (0, 1))
-            lengths = np.array([len(x) for x in ids], np.int64).reshape(-1, 3).sum(1)
-            ends = heads + np.where(np.array([r == LEARNED_ROLE for r in roles], bool), bodies, 0)
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
+            paths = batch.column("path").to_pylist()
+            shared = [shared_turns(path, before) for before, path in pairwise([last, *paths])]
+            last = paths[-1]
+            new = [turns[n:] for turns, n in zip(batch.column("turns").to_pylist(), shared, strict=True)]
+            texts = [text for turns in new for turn in turns for text in parts(turn["role"], turn["text"])]
+            ids = encode.ids(texts, ordinary=True) if texts else []
+            sizes = iter(np.array([len(x) for x in ids], np.int64).reshape(-1, 3).tolist())
+            starts, positions, attends, added, ends = [], [], [], [], [0]
+            for turns, n in zip(new, shared, strict=True):
+                del stack[n:]
+                starts.append(place)
+                positions.append(sum(end - first for first, end in stack))
+                attends.append(joined(stack))
+                branch, begin = [], place
+                for turn in turns:
+                    head, body, tail = next(sizes)
+                    learned = place - begin + head
+                    branch.append((head + body + tail, learned, learned + (body if turn["role"] == LEARNED_ROLE else 0)))
+                    stack.append((place, place + head + body + tail))
+                    place += head + body + tail
+                added.append(branch)
+                ends.append(ends[-1] + place - begin)
+            numbers = np.arange(number, number + len(paths))
+            number += len(paths)
             yield pa.RecordBatch.from_arrays([
-                batch.column("path"),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32))),
-                pa.array(heads, pa.int32()),
-                pa.array(ends, pa.int32()),
-                batch.column("part"),
-                pa.array(begin + offsets[:-1], pa.int64()),
-                pa.array(lengths, pa.int64()),
-            ], names=["path", "ids", "learned_first", "learned_end", "part", "begin", "length"])
-            begin += int(offsets[-1])
-
-    distinct = turns.groupBy("path").agg(F.first("role").alias("role"), F.first("text").alias("text"))
-    sorted_ = distinct.repartitionByRange("path").sortWithinPartitions("path").withColumn("part", F.spark_partition_id())
-    stored = shared_dir(spark, "nodes")
-    sorted_.mapInArrow(emit, NODES).write.parquet(stored)
-    nodes = spark.read.parquet(stored)
-    sums = nodes.groupBy("part").agg(F.sum("length").alias("tokens"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset"))
-    nodes = nodes.join(offsets, "part").withColumn("start", F.col("begin") + F.col("offset"))
-    places = nodes.select(F.col("path").alias("ancestor"), F.col("start").alias("first"), (F.col("start") + F.col("length")).alias("end"))
-    above = (
-        nodes.select("path", F.explode(prefixes()).alias("ancestor"))
-        .where("ancestor != path")
-        .join(places, "ancestor")
-        .groupBy("path")
-        .agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("attends"), F.sum(F.col("end") - F.col("first")).alias("position"))
-    )
-    nothing = F.array().cast("array<struct<first:bigint,end:bigint>>")
-    return nodes.join(above, "path", "left").select(
-        "path", "start", F.coalesce("position", F.lit(0)).alias("position"), F.coalesce("attends", nothing).alias("attends"), "ids", "learned_first", "learned_end"
-    )
-
-
-def prefixes(path: str = "path") -> Column:
-    """The paths of a node's ancestors and its own."""
-    steps = F.sequence(F.lit(1), (F.octet_length(path) / KEY_BYTES).cast("int"))
-    return F.transform(steps, lambda n: F.substring(F.col(path), F.lit(1), n * KEY_BYTES))
-
-
-def read_back(turns: DataFrame, tree: DataFrame, tokenizer: str) -> DataFrame:
-    """Each conversation as the tree holds it: ``conv_id``, its ``formatted`` text and the ``learned`` texts in order."""
+                batch.column("conv_id"),
+                pa.array(np.full(len(paths), part, np.int32)),
+                pa.array(numbers, pa.int64()),
+                pa.array(starts, pa.int64()),
+                pa.array(positions, pa.int64()),
+                pa.array(attends, SPANS),
+                pa.array(added, TURNS),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32))),
+            ], names=["conv_id", "part", "number", "start", "position", "attends", "turns", "ids"])
+
+    # Copies of one conversation can be many: the id lets them fall into several parts.
+    ordered = whole_conversations(rows).repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
+    return ordered.mapInArrow(grow, f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {BRANCH}")
+
+
+def read_back(tree: DataFrame, tokenizer: str) -> DataFrame:
+    """Each conversation as the tree holds it: its ``formatted`` text, the ``said`` roles and texts, and the ``learned`` texts.
+
+    Takes the rows in the order of the tree.  For a tree that was stored, restore it first with
+    ``tree.repartition("part").sortWithinPartitions("part", "number")``.
+    """
     words = vocabulary(tokenizer)
-    kind = turns.schema["conv_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = encoder(words).text
-        for batch in small(batches):
-            formatted, learned = [], []
-            for nodes in batch.column(1):
-                nodes = nodes.as_py()
-                formatted.append("".join(decode(n["ids"]) for n in nodes))
-                learned.append([unescape(decode(n["ids"][n["learned_first"] : n["learned_end"]])) for n in nodes if n["learned_end"] > n["learned_first"]])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(formatted, pa.string()), pa.array(learned, pa.list_(pa.string()))], names=["conv_id", "formatted", "learned"])
-
-    ends = turns.where("last").select("conv_id", F.explode(prefixes()).alias("path"))
-    nodes = ends.join(tree.select("path", F.struct("position", "ids", "learned_first", "learned_end").alias("node")), "path")
-    return nodes.groupBy("conv_id").agg(F.array_sort(F.collect_list("node")).alias("nodes")).mapInArrow(read, f"conv_id {kind}, formatted string, learned array<string>")
-
-
-def format_conversations(conversations: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame]:
-    """The turns of all conversations with their paths, and the prefix tree that holds their tokens."""
-    spark = conversations.sparkSession
-    stored = shared_dir(spark, "turns")
-    turn_paths(conversations).write.parquet(stored)
-    turns = spark.read.parquet(stored)
-    return turns, prefix_tree(turns, tokenizer)
+        decode, stack, length = encoder(words).text, [], 0
+        for batch in batches:
+            names, positions, turns, ids = (batch.column(name) for name in ("conv_id", "position", "turns", "ids"))
+            formatted, learned, first, size = [], [], 0, 0
+            for row in range(batch.num_rows):
+                while length > positions[row].as_py():
+                    length -= stack.pop()[0]
+                tokens, begin = ids[row].values.to_numpy(), 0
+                for turn in turns[row].as_py():
+                    end = begin + turn["tokens"]
+                    said = unescape(decode(tokens[turn["learned_first"] : turn["learned_end"]].tolist()))
+                    stack.append((end - begin, decode(tokens[begin:end].tolist()), said))
+                    length, begin = length + end - begin, end
+                formatted.append("".join(text for _, text, _ in stack))
+                learned.append([said for _, _, said in stack if said])
+                size += len(formatted[-1])
+                if size > BLOCK_BYTES or row + 1 == batch.num_rows:
+                    said = [[{"role": r, "text": t} for r, t in parse(text)] for text in formatted]
+                    columns = [names.slice(first, len(said)), pa.array(formatted, pa.string()), pa.array(said, SAID), pa.array(learned, pa.list_(pa.string()))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "formatted", "said", "learned"])
+                    formatted, learned, first, size = [], [], row + 1, 0
+
+    kind = tree.schema["conv_id"].dataType.simpleString()
+    return tree.mapInArrow(read, f"conv_id {kind}, formatted string, said array<struct<role: string, text: string>>, learned array<string>")

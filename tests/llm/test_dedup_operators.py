@@ -9,6 +9,7 @@ from hashlib import sha256
 import pytest
 
 from shopscope.llm import chat, exact_dedup, near_dedup, substring_dedup
+from shopscope.llm.bpe import encoder, vocabulary
 from shopscope.llm.components import connect
 from shopscope.llm.exact_dedup import CuckooShard
 from shopscope.llm.tables import default_tokenizer
@@ -110,22 +111,37 @@ def test_repeated_passages(spark, odd_docs, no_docs, monkeypatch, part):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
-def test_chat_tree_emits_shared_turns_once(spark):
+@pytest.mark.parametrize("one_part", [True, False])
+def test_chat_tree_emits_shared_turns_once(spark, one_part):
     # Made-up chat turns, some of which say the template's own marks.
     marks = "\\### user: </turn>\n### <|endoftext|> \\"
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", marks), (2, 0, "user", "hi"), (2, 1, "assistant", None), (2, 2, None, WORDS[0]), (3, 0, "user", "hi"), (4, 0, "a:b", marks), (4, 0, "a:b", marks)]
+    rows += [(i, turn, role, text) for i in range(5, 40) for turn, role, text in ((0, "user", "hi"), (1, "assistant", marks), (2, "user", "more"))]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    turns, tree = chat.format_conversations(table, default_tokenizer())
-    nodes = tree.orderBy("start").collect()
-    assert len(nodes) == 6
-    end = 0
-    for node in nodes:
-        assert node.start == end and node.position == sum(a.end - a["first"] for a in node.attends)
-        end += len(node.ids)
-    found = {r.conv_id: r for r in chat.read_back(turns, tree, default_tokenizer()).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", str(one_part).lower())
+    try:
+        tree = chat.prefix_tree(table, default_tokenizer())
+        branches = tree.collect()
+        found = {r.conv_id: r for r in chat.read_back(tree, default_tokenizer()).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (len({b.part for b in branches}) == 1) == one_part
+    if one_part:
+        assert sum(len(b.turns) for b in branches) == 7
+    streams = {}
+    for branch in sorted(branches, key=lambda b: (b.part, b.number)):
+        stream = streams.setdefault(branch.part, [])
+        assert branch.start == len(stream) and branch.position == sum(a.end - a["first"] for a in branch.attends)
+        stream += branch.ids
+        whole = [i for a in branch.attends for i in stream[a["first"] : a.end]] + branch.ids
+        assert encoder(vocabulary(default_tokenizer())).text(whole) == found[branch.conv_id].formatted
+    assert sorted(found) == list(range(1, 40))
     for conv_id, row in found.items():
         said = [(r or "", t or "") for c, _, r, t in rows if c == conv_id]
-        assert chat.parse(row.formatted) == said
+        assert list(map(tuple, row.said)) == said
         assert "".join(row.learned) == "".join(t for r, t in said if r == "assistant")
-    empty, nothing = chat.format_conversations(table.limit(0), default_tokenizer())
-    assert chat.read_back(empty, nothing, default_tokenizer()).count() == 0
+
+
+def test_chat_tree_of_no_conversations(spark):
+    table = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.read_back(chat.prefix_tree(table, default_tokenizer()), default_tokenizer()).count() == 0

@@ -22,11 +22,8 @@ def domain(spark: SparkSession, name: str, levels: Sequence, rank_name: str | No
 
 
 def reindex(agg: DataFrame, dom: DataFrame, key: str, fill: dict | None = None) -> DataFrame:
-    """Exactly the domain's keys, in domain order; absent keys get NULL or ``fill``.
-
-    The domain is a fixed, small literal table, so it is broadcast.
-    """
-    out = F.broadcast(dom).join(agg, on=key, how="left")
+    """Exactly the domain's keys, in domain order; absent keys get NULL or ``fill``."""
+    out = dom.join(agg, on=key, how="left")
     if fill:
         out = out.na.fill(fill)
     return out

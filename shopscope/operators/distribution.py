@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopscope.operators.joins import join_lookup
 from shopscope.operators.quantiles import exact_quantile, exact_quantiles
 
 
@@ -68,8 +69,7 @@ def histogram(long: DataFrame, key: str, value: str, bins: int | dict) -> DataFr
         (F.col("lo") + F.col("bin") * step).alias("lower"),
         F.when(F.col("bin") + 1 == F.col("k"), F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * step).alias("upper"),
     )
-    # The grid has one row per key and bin (bounded by keys x bins): broadcast it.
-    return F.broadcast(grid).join(counted, [key, "bin"], "left").na.fill({"count": 0}).select(key, "bin", "lower", "upper", "count")
+    return grid.join(counted, [key, "bin"], "left").na.fill({"count": 0}).select(key, "bin", "lower", "upper", "count")
 
 
 def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
@@ -126,16 +126,12 @@ def box_stats(df: DataFrame, by: str, col: str, whis: float = 1.5) -> DataFrame:
     whis * IQR of the box, and the number of values outside the whiskers.
     """
     vals = df.where(F.col(col).isNotNull() & F.col(by).isNotNull()).select(by, col)
-    qs = exact_quantiles(vals, [by], col, [0.25, 0.5, 0.75])
-    spark = df.sparkSession
-    bt = df.schema[by].dataType.simpleString()
-    qrows = [(k[0], q[0.25], q[0.5], q[0.75]) for k, q in qs.items()]
-    qdf = spark.createDataFrame(qrows, f"`{by}` {bt}, q1 double, median double, q3 double")
+    quartiles = exact_quantiles(vals, [by], col, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n", "min", "max")
     iqr = F.col("q3") - F.col("q1")
     lo_f, hi_f = F.col("q1") - whis * iqr, F.col("q3") + whis * iqr
     v = F.col(col)
     out = (
-        vals.join(F.broadcast(qdf), by)
+        join_lookup(vals, quartiles, by)
         .groupBy(by, "q1", "median", "q3")
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -13,34 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this many distinct levels a code table is joined instead of inlined.
-MAX_INLINE_LEVELS = 10_000
+from shopscope.operators.joins import join_lookup
+from shopscope.operators.ordering import rank_rows
 
 
-def distinct_levels(df: DataFrame, col: str, limit: int = MAX_INLINE_LEVELS) -> list | None:
-    """Sorted distinct non-NULL values (binary order), or None when there are more than ``limit``."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r[0] for r in rows)
-
-
-def label_encode(df: DataFrame, col: str, out: str, fit_on: DataFrame | None = None, max_inline: int = MAX_INLINE_LEVELS) -> DataFrame:
+def label_encode(df: DataFrame, col: str, out: str, fit_on: DataFrame | None = None) -> DataFrame:
     """0-based codes of ``col`` in alphabetical (binary) order of the levels seen in ``fit_on``.
 
-    Few levels are inlined as an array lookup; many levels are ranked in a
-    small distinct table and joined.
+    The distinct levels are ranked and joined, however many there are; other values get NULL.
     """
-    src = fit_on if fit_on is not None else df
-    levels = distinct_levels(src, col, max_inline)
-    if levels is not None:
-        arr = F.array(*[F.lit(v) for v in levels])
-        return df.withColumn(out, (F.nullif(F.array_position(arr, F.col(col)), F.lit(0)) - 1).cast("int"))
-    from shopscope.operators.ordering import rank_rows
-
-    # Distinct levels ranked without a single-task window (string order is binary order).
-    codes = rank_rows(src.where(F.col(col).isNotNull()).select(col).distinct(), [F.col(col)], rank_name=out)
-    return df.join(codes.withColumn(out, F.col(out).cast("int")), col, "left")
+    levels = (df if fit_on is None else fit_on).where(F.col(col).isNotNull()).select(col).distinct()
+    codes = rank_rows(levels, [F.col(col)], rank_name=out).withColumn(out, F.col(out).cast("int"))
+    return join_lookup(df, codes, col, "left").select(*df.columns, out)
 
 
 def standard_scaling(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -68,14 +52,8 @@ def log1p_or_null(c: str | Column) -> Column:
 
 
 def one_hot_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
-    """Distinct non-NULL levels per column, sorted (a categorical column has few)."""
-    out = {}
-    for c in cols:
-        levels = distinct_levels(df, c)
-        if levels is None:
-            raise ValueError(f"{c} has more than {MAX_INLINE_LEVELS} levels; not a categorical column")
-        out[c] = levels
-    return out
+    """Distinct non-NULL levels per column, sorted; each becomes a column of its own."""
+    return {c: sorted(r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect()) for c in cols}
 
 
 def one_hot(df: DataFrame | None, col: str, levels: Sequence) -> list[Column]:

@@ -4,19 +4,17 @@ A window ordered over a whole table (or partitioned only by a binary label)
 sorts everything in one task.  Here rows are cut into ranges of the full sort
 key (which ends in a unique id, so even a value held by a third of the rows
 is split across ranges), numbered inside each range with an ordinary window,
-and shifted by the sizes of the preceding ranges.  Those sizes form a table
-with one row per (group, range), which is tiny and broadcast.
-
-Range boundaries come from a seeded hash sample of the sort keys (a bounded
-number of rows reaches the driver) and are applied as literals, so the range
-of a row is a pure function of its key: every branch of the plan, and every
-retried task, agrees on it.  Ranks, running sums, contiguous folds and
-hash-ordered splits are built on this.
+and shifted by the sizes of the preceding ranges, a table with one row per group
+and range.
+
+The range of each row is stored with it in the shared checkpoint folder before
+anything else uses it, so every branch of the plan, and every retried task,
+agrees on it.  Ranks, running sums, contiguous folds and hash-ordered splits
+are built on this.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Sequence
 from fractions import Fraction
@@ -24,10 +22,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscope.operators.joins import join_lookup
 from shopscope.session import ensure_checkpoint_dir
 
 _B = "_range"
-SAMPLE_PER_RANGE = 64
 
 
 def _col(c: str | Column) -> Column:
@@ -45,41 +43,6 @@ def _spec(order_cols) -> list[tuple[Column, bool]]:
     return out
 
 
-def _ge(keys: list[tuple[Column, bool]], bound: tuple) -> Column:
-    """Lexicographic 'row key >= bound' under the given directions (keys are non-NULL)."""
-    (k, asc), v = keys[0], F.lit(bound[0])
-    after = k > v if asc else k < v
-    if len(keys) == 1:
-        return after | (k == v)
-    return after | ((k == v) & _ge(keys[1:], bound[1:]))
-
-
-def _boundaries(df: DataFrame, keys: list[tuple[Column, bool]], ranges: int) -> list[tuple]:
-    """Up to ranges - 1 sorted key tuples splitting ``df`` into ranges of similar size."""
-    n = df.count()
-    if n == 0 or ranges <= 1:
-        return []
-    frac = min(1.0, ranges * SAMPLE_PER_RANGE / n)
-    h = F.pmod(F.xxhash64(*[k for k, _ in keys], F.lit(7)), F.lit(1 << 30))
-    sample = df.where(h < F.lit(int(frac * (1 << 30)) + 1)).select(*[k.alias(f"_k{i}") for i, (k, _) in enumerate(keys)]).collect()
-    if not sample:
-        return []
-
-    def cmp(a, b):
-        for (x, y), (_, asc) in zip(zip(a, b), keys):
-            if x != y:
-                return (-1 if x < y else 1) * (1 if asc else -1)
-        return 0
-
-    rows = sorted((tuple(r) for r in sample), key=functools.cmp_to_key(cmp))
-    picks = []
-    for j in range(1, ranges):
-        b = rows[min(len(rows) - 1, (j * len(rows)) // ranges)]
-        if not picks or cmp(b, picks[-1]) > 0:
-            picks.append(b)
-    return picks
-
-
 def cumulative(
     df: DataFrame,
     part_cols: Sequence[str],
@@ -91,35 +54,26 @@ def cumulative(
     """Add a 0-based rank within ``part_cols`` by ``order_cols`` and inclusive running sums.
 
     ``order_cols`` are columns (ascending) or (column, ascending) pairs; they
-    must be non-NULL and make the order total (end with a unique key), so the
-    result does not depend on partitioning.  ``sums`` maps output names to
-    expressions summed in that order.
+    must make the order total (end with a unique key), so the result does not
+    depend on partitioning.  ``sums`` maps output names to expressions summed
+    in that order.
     """
     spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sums = dict(sums or {})
-    order = _spec(order_cols)
-    keys = [(F.col(c), True) for c in part_cols] + order
+    order = [k.asc() if asc else k.desc() for k, asc in _spec(order_cols)]
     staged = df
     for name, expr in sums.items():
         staged = staged.withColumn(f"_v_{name}", expr)
-    # The input is read three times (count, key sample, ranking): materialize it
-    # once in the shared checkpoint folder, which also cuts its lineage.
     ensure_checkpoint_dir(spark)
-    staged = staged.checkpoint(eager=True)
-    bounds = _boundaries(staged, keys, n)
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + _ge(keys, b).cast("int")
-    staged = staged.withColumn(_B, bucket)
-    w = Window.partitionBy(*[F.col(c) for c in part_cols], F.col(_B)).orderBy(
-        *[k.asc() if asc else k.desc() for k, asc in order]
-    )
+    count = [ranges] if ranges else []
+    ranged = staged.repartitionByRange(*count, *[F.col(c) for c in part_cols], *order)
+    staged = ranged.withColumn(_B, F.spark_partition_id()).checkpoint(eager=True)
+    w = Window.partitionBy(*[F.col(c) for c in part_cols], F.col(_B)).orderBy(*order)
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = staged.withColumn("_rn", F.row_number().over(w))
     for name in sums:
         local = local.withColumn(f"_c_{name}", F.sum(f"_v_{name}").over(wr))
-    totals = local.groupBy(*part_cols, _B).agg(
+    totals = staged.groupBy(*part_cols, _B).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums]
     )
     before = Window.partitionBy(*[F.col(c) for c in part_cols]).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -129,7 +83,7 @@ def cumulative(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_n"),
         *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_o_{name}") for name in sums],
     )
-    out = local.join(F.broadcast(offsets), [*part_cols, _B])
+    out = local.join(offsets, [*part_cols, _B])
     out = out.withColumn(rank_name, F.col("_o_n") + F.col("_rn") - 1)
     for name in sums:
         out = out.withColumn(name, F.col(f"_o_{name}") + F.col(f"_c_{name}"))
@@ -149,9 +103,8 @@ def contiguous_folds(df: DataFrame, order_cols: Sequence[Column | str], k: int,
     """
     ranked = rank_rows(df, order_cols, part_cols, rank_name="_pos")
     if part_cols:
-        # One row per group: a small table, broadcast.
         counts = df.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("_gn"))
-        ranked = ranked.join(F.broadcast(counts), list(part_cols))
+        ranked = join_lookup(ranked, counts, list(part_cols))
     else:
         ranked = ranked.withColumn("_gn", F.lit(df.count()))
     q = F.floor(F.col("_gn") / k)

@@ -60,17 +60,14 @@ def missing_counts(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, linear quartiles and max of each column.
 
-    Moments come from one aggregate; the quartiles from the distributed exact
-    selection in :mod:`shopscope.operators.quantiles`, run for all columns at
-    once over the unpivoted values.
+    Moments come from one aggregate; the quartiles from the running counts of
+    :mod:`shopscope.operators.quantiles`, for all columns at once over the
+    unpivoted values.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     vals = df.select(*[numeric_value(c, types[c]).alias(c) for c in cols])
     long = vals.unpivot([], list(cols), "column_name", "v").where(F.col("v").isNotNull())
-    qs = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75])
-    spark = df.sparkSession
-    qrows = [(k[0], q[0.25], q[0.5], q[0.75]) for k, q in qs.items()]
-    qdf = spark.createDataFrame(qrows, "column_name string, q25 double, q50 double, q75 double")
+    quartiles = exact_quantiles(long, ["column_name"], "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75}).drop("n", "min", "max")
     moments = vals.agg(
         *[
             F.struct(
@@ -85,7 +82,7 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
     mrows = [[F.lit(c), F.col(f"`{c}`.count"), F.col(f"`{c}`.mean"), F.col(f"`{c}`.std"), F.col(f"`{c}`.min"), F.col(f"`{c}`.max")] for c in cols]
     mlong = _long(moments, mrows, ["column_name", "count", "mean", "std", "min", "max"])
-    out = mlong.join(F.broadcast(qdf), "column_name", "left")
+    out = mlong.join(quartiles, "column_name", "left")
     return out.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 

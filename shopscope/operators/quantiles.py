@@ -1,196 +1,61 @@
 """Exact and approximate quantiles of very large columns.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task, which does not survive a column of billions of distinct doubles.  The
-exact quantiles here are found by distributed selection instead:
-
-1. one aggregate gives count, min and max per group;
-2. the rank(s) a quantile needs (``p * (n - 1)``, floor and ceiling) are
-   located by repeated equal-width histograms over the interval known to hold
-   that rank.  Each pass is a map-side partial aggregate whose output is at
-   most ``buckets`` rows per target, and it narrows the interval to one bucket;
-3. once the interval holds one distinct value, or few enough rows, those rows
-   are fetched and the rank is read off.
-
-Only per-bucket counts and the final few values reach the driver.  A hot
-value (one key holding a third of the rows) ends the search at once, because
-its bucket has ``min == max``.
+task, which does not survive a column of billions of distinct doubles.  Here
+the rows are first counted per distinct value, so a hot value is one row.
+Running counts in value order then tell which ranks each value holds, and the
+ranks that a quantile needs are read off.  No task holds a group, and the
+groups stay in a table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 2048
-FETCH_LIMIT = 50_000
-MAX_GROUPS = 10_000
+from shopscope.operators.joins import join_lookup
+from shopscope.operators.ordering import cumulative
 
 
-class _Target:
-    __slots__ = ("group", "rank", "lo", "hi", "below", "value")
-
-    def __init__(self, group, rank, lo, hi):
-        self.group, self.rank, self.lo, self.hi, self.below, self.value = group, rank, lo, hi, 0, None
-
-
-def _group_key(row, group_cols):
-    return tuple(row[c] for c in group_cols)
-
-
-def ranks_for(n: int, probs: Sequence[float]) -> dict[float, tuple[int, int, float]]:
-    """For each p: floor and ceiling rank of position p*(n-1) and the fraction between."""
-    out = {}
-    for p in probs:
-        pos = p * (n - 1)
-        lo = math.floor(pos)
-        out[p] = (lo, min(lo + 1, n - 1), pos - lo)
-    return out
-
-
-def select_ranks(values: DataFrame, group_cols: Sequence[str], value_col: str, wanted: dict[tuple, set[int]], bounds: dict[tuple, tuple[float, float]]) -> dict[tuple, dict[int, float]]:
-    """Exact value at each wanted 0-based rank (ascending order) per group.
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: dict[str, float]) -> DataFrame:
+    """Linearly interpolated quantiles (position p*(n-1)) of non-NULL values per group.
 
-    ``values`` must hold no NULL in ``value_col``.  ``bounds`` gives the min and
-    max of each group.
-    """
-    group_cols = list(group_cols)
-    targets: list[_Target] = []
-    for key, ranks in wanted.items():
-        lo, hi = bounds[key]
-        for k in sorted(ranks):
-            t = _Target(key, k, float(lo), float(hi))
-            if lo == hi:
-                t.value = float(lo)
-            targets.append(t)
-
-    v = F.col(value_col).cast("double")
-    while True:
-        open_t = [t for t in targets if t.value is None]
-        if not open_t:
-            break
-        # Merge targets that share the same group and interval into one scan key.
-        intervals = {}
-        for t in open_t:
-            intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
-        keys = list(intervals)
-        hist = _histograms(values, group_cols, v, keys).collect()
-        by_interval: dict[int, list] = {}
-        for r in hist:
-            by_interval.setdefault(r["i"], []).append(r)
-        fetch = []
-        for i, key in enumerate(keys):
-            rows = sorted(by_interval.get(i, []), key=lambda r: r["b"])
-            for t in intervals[key]:
-                need = t.rank - t.below
-                acc = 0
-                for r in rows:
-                    if acc + r["n"] > need:
-                        t.lo, t.hi = float(r["vmin"]), float(r["vmax"])
-                        t.below += acc
-                        if t.lo == t.hi:
-                            t.value = t.lo
-                        elif r["n"] <= FETCH_LIMIT:
-                            fetch.append(t)
-                        break
-                    acc += r["n"]
-                else:
-                    raise RuntimeError("rank outside the counted values")
-        if fetch:
-            fkeys = {}
-            for t in fetch:
-                fkeys.setdefault((t.group, t.lo, t.hi), []).append(t)
-            rows = _tagged(values, group_cols, v, list(fkeys)).select("_i", "_v").collect()
-            got: dict[int, list[float]] = {}
-            for r in rows:
-                got.setdefault(r["_i"], []).append(r["_v"])
-            for j, key in enumerate(fkeys):
-                vals = sorted(got.get(j, []))
-                for t in fkeys[key]:
-                    t.value = float(vals[t.rank - t.below])
-    out: dict[tuple, dict[int, float]] = {}
-    for t in targets:
-        out.setdefault(t.group, {})[t.rank] = t.value
-    return out
-
-
-def _tagged(values: DataFrame, group_cols: list[str], v, keys: list) -> DataFrame:
-    """Rows of ``values`` inside each interval, tagged with the interval's index ``_i``.
-
-    With group columns the interval table (one row per open interval, so
-    bounded by groups x ranks) is broadcast and joined on the group; without
-    them each row is tested against the few intervals directly.
+    One row per group with all its group columns set: these, ``n``, ``min``, ``max`` and a
+    column for each name in ``probs``.  No values give no rows.
     """
-    spark = values.sparkSession
-    if group_cols:
-        schema = ", ".join(f"`{c}` {values.schema[c].dataType.simpleString()}" for c in group_cols)
-        table = spark.createDataFrame(
-            [(*g, i, float(lo), float(hi)) for i, (g, lo, hi) in enumerate(keys)],
-            f"{schema}, _i int, _lo double, _hi double",
-        )
-        joined = values.join(F.broadcast(table), group_cols)
-        return joined.where((v >= F.col("_lo")) & (v <= F.col("_hi"))).select("_i", "_lo", "_hi", v.alias("_v"))
-    parts = [
-        F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), F.struct(F.lit(i).alias("i"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")))
-        for i, (_, lo, hi) in enumerate(keys)
+    values = df.where(F.col(value_col).isNotNull())
+    counts = values.groupBy(*group_cols, F.col(value_col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    run = cumulative(counts, group_cols, ["_v"], sums={"_upto": F.col("_c")})
+    sizes = run.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
+    run = join_lookup(run, sizes, list(group_cols)) if group_cols else run.withColumn("n", F.lit(sizes.first()["n"]))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_c") <= rank) & (rank < F.col("_upto")), F.col("_v")))
+
+    position = {name: F.lit(float(p)) * (F.col("n") - 1) for name, p in probs.items()}
+    ranks = [
+        value_at(rank).alias(f"_{side}_{name}")
+        for name, at in position.items()
+        for side, rank in (("low", F.floor(at)), ("high", F.least(F.floor(at) + 1, F.col("n") - 1)))
     ]
-    tagged = values.select(F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("_t"), v.alias("_v"))
-    return tagged.select(F.col("_t.i").alias("_i"), F.col("_t.lo").alias("_lo"), F.col("_t.hi").alias("_hi"), "_v")
-
-
-def _histograms(values: DataFrame, group_cols: list[str], v, keys: list) -> DataFrame:
-    """Per open interval: count, min and max of the values in each of BUCKETS equal-width buckets."""
-    t = _tagged(values, group_cols, v, keys)
-    b = F.least(F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(BUCKETS)).cast("int"), F.lit(BUCKETS - 1))
-    return t.groupBy(F.col("_i").alias("i"), b.alias("b")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("vmin"), F.max("_v").alias("vmax")
-    )
+    found = run.groupBy(*group_cols, "n").agg(F.min("_v").alias("min"), F.max("_v").alias("max"), *ranks)
 
+    def between(name: str) -> Column:
+        low, high, part = F.col(f"_low_{name}"), F.col(f"_high_{name}"), position[name] - F.floor(position[name])
+        return F.when(part == 0, low).otherwise(low + (high - low) * part).alias(name)
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> dict[tuple, dict]:
-    """Linearly interpolated quantiles (position p*(n-1)) of non-NULL values per group.
-
-    Returns ``{group_key: {"n": n, "min": .., "max": .., p: value, ...}}``; groups
-    are the distinct values of ``group_cols`` (``()`` when there are none).
-    """
-    group_cols = list(group_cols)
-    values = df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
-    values = values.persist()
-    try:
-        stats = values.groupBy(*group_cols).agg(
-            F.count(F.lit(1)).alias("n"), F.min(value_col).cast("double").alias("lo"), F.max(value_col).cast("double").alias("hi")
-        )
-        rows = stats.limit(MAX_GROUPS + 1).collect()
-        if len(rows) > MAX_GROUPS:
-            raise ValueError(f"more than {MAX_GROUPS} groups; use approximate quantiles")
-        wanted, bounds, info = {}, {}, {}
-        for r in rows:
-            key = _group_key(r, group_cols)
-            n = r["n"]
-            ranks = ranks_for(n, probs)
-            wanted[key] = {k for lo, hi, _ in ranks.values() for k in (lo, hi)}
-            bounds[key] = (r["lo"], r["hi"])
-            info[key] = (n, ranks, r["lo"], r["hi"])
-        picked = select_ranks(values, group_cols, value_col, wanted, bounds)
-    finally:
-        values.unpersist()
-    out = {}
-    for key, (n, ranks, lo, hi) in info.items():
-        res = {"n": n, "min": lo, "max": hi}
-        for p, (a, b, frac) in ranks.items():
-            va, vb = picked[key][a], picked[key][b]
-            res[p] = va + (vb - va) * frac if frac else va
-        out[key] = res
-    return out
+    return found.select(*group_cols, "n", "min", "max", *[between(name) for name in probs])
 
 
 def exact_quantile(df: DataFrame, value_col: str, probs: Sequence[float]) -> dict:
-    """Ungrouped :func:`exact_quantiles`; empty input gives ``{"n": 0}``."""
-    res = exact_quantiles(df, [], value_col, probs)
-    return res.get((), {"n": 0})
+    """Quantiles of a whole column: ``{"n": n, "min": .., "max": .., p: value, ...}``; no values give ``{"n": 0}``."""
+    names = {f"q{i}": p for i, p in enumerate(probs)}
+    row = exact_quantiles(df, [], value_col, names).first()
+    if row is None:
+        return {"n": 0}
+    return {"n": row["n"], "min": row["min"], "max": row["max"]} | {p: row[name] for name, p in names.items()}
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopscope.functions.columns import month_rank, strip_text
 from shopscope.operators import ordering
 from shopscope.operators.joins import join_lookup
+from shopscope.operators.quantiles import exact_quantiles
 
 
 def test_lookup_join_same_with_and_without_broadcast(spark):
@@ -28,6 +29,30 @@ def test_ranks_are_global_and_stable(spark):
     assert got == want
 
 
+def test_ranks_over_more_ranges_than_rows(spark):
+    df = spark.createDataFrame([(i, i % 5) for i in range(700)], "id long, g long")
+    got = ordering.cumulative(df, ["g"], [(F.col("id"), False)], sums={"total": F.col("id")}, ranges=2000).collect()
+    for g in range(5):
+        total = 0
+        for position, row in enumerate(sorted((r for r in got if r.g == g), key=lambda r: -r.id)):
+            total += row.id
+            assert (row["_rank"], row.total) == (position, total)
+
+
+def test_quantiles_of_many_groups_and_a_hot_value(spark):
+    # 12,000 groups of five values, and one group in which a single value holds most rows.
+    many = spark.range(60_000).select((F.col("id") % 12_000).alias("g"), (F.col("id") * 7 % 1009).cast("double").alias("x"))
+    hot = spark.range(5_000).select(F.lit(-1).cast("long").alias("g"), F.when(F.col("id") < 4_000, 3.0).otherwise(F.col("id")).alias("x"))
+    df = many.union(hot).union(spark.createDataFrame([(-2, None)], "g long, x double"))
+    got = {r.g: (r.n, r.min, r.low, r.mid, r.max) for r in exact_quantiles(df, ["g"], "x", {"low": 0.1, "mid": 0.5}).collect()}
+    values = df.where("x is not null").toPandas().groupby("g")["x"]
+    want = values.quantile([0.1, 0.5]).unstack()
+    assert set(got) == set(want.index)
+    for g, group in values:
+        assert got[g][:2] == (len(group), group.min()) and got[g][4] == group.max()
+        assert math.isclose(got[g][2], want.loc[g, 0.1]) and math.isclose(got[g][3], want.loc[g, 0.5])
+
+
 def test_folds_and_split_sizes(spark):
     df = spark.createDataFrame([(i, i % 4 == 0) for i in range(103)], "id long, y boolean")
     folds = ordering.contiguous_folds(df, [F.col("id")], 5).groupBy("fold").count().collect()

@@ -171,14 +171,13 @@ def test_approx_filter_close_to_exact(spark, odd):
     assert abs(approx - exact) <= max(3, 0.01 * exact)
 
 
-def test_level_codes_agree_inline_and_joined(spark):
+def test_level_codes_follow_binary_order(spark):
     from shopscope.operators.features import label_encode
 
     # Made-up levels, including case and accent variants and a NULL.
     df = spark.createDataFrame([("b",), ("a",), ("B",), (None,), ("a",), ("é",)], "x string")
-    inline = sorted((tuple(r) for r in label_encode(df, "x", "c").collect()), key=str)
-    joined = sorted((tuple(r) for r in label_encode(df, "x", "c", max_inline=2).collect()), key=str)
-    assert inline == joined == [("B", 0), ("a", 1), ("a", 1), ("b", 2), ("é", 3), (None, None)]
+    found = sorted((tuple(r) for r in label_encode(df, "x", "c").collect()), key=str)
+    assert found == [("B", 0), ("a", 1), ("a", 1), ("b", 2), ("é", 3), (None, None)]
 
 
 def test_histogram_auto_matches_numpy(spark, odd):

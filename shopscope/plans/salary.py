@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopscope.operators import distribution, linear, metrics, ordering, profile
 from shopscope.operators.features import apply_scaling, label_encode, standard_scaling
 from shopscope.operators.lowess import lowess_trend
-from shopscope.operators.quantiles import approx_quantiles, exact_quantile
+from shopscope.operators.quantiles import approx_quantiles, exact_quantile, exact_quantiles
 from shopscope.sources.tables import SALARY_REPORTS, read_table
 
 SALARY_COLUMNS = [f.name for f in SALARY_REPORTS.fields]
@@ -179,6 +179,17 @@ def high_salary_flag(spark: SparkSession, base: str) -> DataFrame:
     return high_salary_of(kept_reports(spark, base)).select("report_id", "High_Salary")
 
 
+def salary_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Median dollars per year and pair of levels over kept reports, and the change from the year before in percent."""
+    levels = ["experience_level", "expertise_level"]
+    medians = exact_quantiles(kept_reports(spark, base), ["work_year", *levels], "salary_in_usd", {"median_usd": 0.5})
+    # One row per year in each window.
+    years = Window.partitionBy(*levels).orderBy("work_year").rangeBetween(-1, -1)
+    before = F.first("median_usd").over(years)
+    change = F.when(before != 0, 100 * (F.col("median_usd") - before) / before)
+    return medians.select("work_year", *levels, F.col("n").alias("reports"), "median_usd", change.alias("change_pct"))
+
+
 def salary_correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Pairwise Pearson correlation of year, salary, dollars and the level codes (kept rows)."""
     coded = with_level_codes(kept_reports(spark, base))

@@ -76,3 +76,19 @@ def page_count_exit_points(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("sessions"))
         .select("page_type", "pages", "exit_rate", "sessions")
     )
+
+
+def page_value_boxes(spark: SparkSession, base: str) -> DataFrame:
+    """Box statistics of page value for purchasing and other sessions; whiskers never end inside the box."""
+    s = sessions(spark, base, ["Revenue", "PageValues"]).where(~F.isnan("PageValues"))
+    boxes = distribution.box_stats(s, "Revenue", "PageValues")
+    return boxes.select(
+        F.col("Revenue").alias("purchase"),
+        F.col("rows").alias("sessions"),
+        "q1",
+        "median",
+        "q3",
+        F.least("lower_whisker", "q1").alias("lower_whisker"),
+        F.greatest("upper_whisker", "q3").alias("upper_whisker"),
+        "outliers",
+    )

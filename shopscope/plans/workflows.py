@@ -11,9 +11,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopscope.operators import distribution
 from shopscope.plans import salary, session_profiles, session_reports
 from shopscope.session import shared_dir
 
@@ -29,13 +27,6 @@ def run_tables(spark: SparkSession, base: str, jobs: dict[str, Job], out_dir: st
     return spark.createDataFrame(rows, "table_name string, rows bigint, path string")
 
 
-def page_value_boxes(spark: SparkSession, base: str) -> DataFrame:
-    """Box statistics of page value for purchasing and non-purchasing sessions."""
-    s = session_reports.sessions(spark, base, ["Revenue", "PageValues"]).where(F.col("Revenue").isNotNull())
-    labelled = s.select(F.when(F.col("Revenue"), "Purchase").otherwise("No Purchase").alias("label"), "PageValues")
-    return distribution.box_stats(labelled, "label", "PageValues")
-
-
 SESSION_REPORT: dict[str, Job] = {
     "schema_profile": session_profiles.session_schema_profile,
     "missing_counts": session_profiles.session_missing_counts,
@@ -57,7 +48,7 @@ SESSION_REPORT: dict[str, Job] = {
     "month_by_purchase": session_reports.month_by_purchase,
     "monthly_summary": session_reports.monthly_summary,
     "page_count_exit_points": session_profiles.page_count_exit_points,
-    "page_value_boxes": page_value_boxes,
+    "page_value_boxes": session_profiles.page_value_boxes,
     "weekend_share_of_purchases": session_reports.weekend_share_of_purchases,
 }
 
@@ -75,6 +66,7 @@ SALARY_ANALYSIS: dict[str, Job] = {
     "density": salary.salary_density,
     "box_by_experience": salary.salary_box_by_experience,
     "correlation_matrix": salary.salary_correlation_matrix,
+    "growth": salary.salary_growth,
     "high_salary_flag": salary.high_salary_flag,
     "train_test_split": salary.salary_train_test_split,
     "high_salary_logistic": salary.high_salary_logistic,

@@ -26,6 +26,7 @@ SQL_JOBS = [
     "salary_box_by_experience",
     "salary_folds",
     "salary_density",
+    "salary_growth",
 ]
 
 

@@ -17,6 +17,7 @@ JOBS = [
     "page_count_correlation",
     "session_histograms",
     "page_count_exit_points",
+    "page_value_boxes",
 ]
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from shopscope.operators.joins import join_lookup
 from shopscope.operators.quantiles import exact_quantile, exact_quantiles
 
+#: Bandwidths from a value at which its Gaussian kernel is 0 in double precision.
+KERNEL_REACH = 39
+
 
 def _bin_index(x: Column, lo: Column, hi: Column, k: Column) -> Column:
     """Bin of x among k equal-width bins from lo to hi, edges lo + i*step, last bin closed.
@@ -95,30 +98,8 @@ def histogram_auto(df: DataFrame, col: str) -> DataFrame:
 
 
 def kde(df: DataFrame, col: str, points: int = 200, cut: float = 3.0) -> DataFrame:
-    """Gaussian kernel density on an even grid, bandwidth s * n^(-1/5) (Scott's factor).
-
-    Values are first reduced to distinct values with weights; each distinct
-    value then adds its contribution to every grid point, and a grouped sum
-    (partial on the map side) gives the density.  Cost: distinct values x points.
-    """
-    x = F.col(col).cast("double")
-    vals = df.where(x.isNotNull() & ~F.isnan(x)).select(x.alias("v"))
-    st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    spark = df.sparkSession
-    if not st["n"] or st["s"] is None or st["s"] == 0:
-        return spark.createDataFrame([], "point int, x double, density double")
-    n, s = st["n"], st["s"]
-    h = s * n ** (-1.0 / 5.0)
-    a, b = st["lo"] - cut * h, st["hi"] + cut * h
-    step = (b - a) / (points - 1)
-    weighted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    grid_x = F.lit(a) + F.col("point") * F.lit(step)
-    contrib = weighted.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")).select(
-        "point", (F.col("w") * F.exp(-0.5 * F.pow((grid_x - F.col("v")) / F.lit(h), 2))).alias("c")
-    )
-    dens = contrib.groupBy("point").agg((F.sum("c") * F.lit(norm)).alias("density"))
-    return dens.select(F.col("point").cast("int"), grid_x.alias("x"), "density")
+    """Gaussian kernel density of one column, as :func:`kde_by` gives it per group."""
+    return kde_by(df.select(F.lit("v").alias("_k"), F.col(col).alias("_v")), "_k", "_v", points, cut).drop("_k")
 
 
 def box_stats(df: DataFrame, by: str, col: str, whis: float = 1.5) -> DataFrame:
@@ -150,10 +131,11 @@ def point_counts(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def kde_by(long: DataFrame, key: str, value: str, points: int = 200, cut: float = 3.0) -> DataFrame:
-    """Gaussian kernel density per group of a (key, value) table, as :func:`kde` does for one column.
+    """Gaussian kernel density per group of a (key, value) table on an even grid.
 
-    Per-group bandwidths and grids come from one aggregate (one row per group,
-    broadcast); the density is a grouped sum over distinct values and grid points.
+    The bandwidth is s * n^(-1/5) (Scott's factor), and the grid reaches ``cut`` bandwidths beyond
+    the values.  Each distinct value adds, with its count as weight, to the grid points near it: a
+    kernel 39 bandwidths away is 0 in double precision.  Groups without spread have no density.
     """
     x = F.col(value).cast("double")
     vals = long.where(x.isNotNull() & ~F.isnan(x)).select(key, x.alias("v"))
@@ -167,10 +149,13 @@ def kde_by(long: DataFrame, key: str, value: str, points: int = 200, cut: float
     )
     params = stats.select(key, "n", "h", "a", "step")
     weighted = vals.groupBy(key, "v").agg(F.count(F.lit(1)).alias("w"))
+    low = F.greatest(F.lit(0), F.floor((F.col("v") - KERNEL_REACH * F.col("h") - F.col("a")) / F.col("step")))
+    high = F.least(F.lit(points - 1), F.ceil((F.col("v") + KERNEL_REACH * F.col("h") - F.col("a")) / F.col("step")))
+    grid = params.select(key, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "a", "step")
     grid_x = F.col("a") + F.col("point") * F.col("step")
     contrib = (
         weighted.join(F.broadcast(params), key)
-        .select(key, "v", "w", "n", "h", "a", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+        .select(key, "v", "w", "n", "h", "a", "step", F.explode(F.sequence(low, high)).alias("point"))
         .select(
             key,
             "point",
@@ -179,4 +164,6 @@ def kde_by(long: DataFrame, key: str, value: str, points: int = 200, cut: float
         )
     )
     dens = contrib.groupBy(key, "point").agg(F.sum("c").alias("density"))
-    return dens.join(F.broadcast(params), key).select(key, F.col("point").cast("int").alias("point"), grid_x.alias("x"), "density")
+    # Grid points far from every value have density 0.
+    density = F.coalesce("density", F.lit(0.0)).alias("density")
+    return grid.join(dens, [key, "point"], "left").select(key, F.col("point").cast("int").alias("point"), grid_x.alias("x"), density)

@@ -38,8 +38,8 @@ SEED = 42
 #: One product in this many is held out from the price model.
 HELD_OUT = 5
 INGREDIENT_FEATURES = 4096
-#: Weight of the squared coefficients in the price model's loss.
-PENALTY = 0.1
+#: Weight of the squared coefficients in the price model's loss; counts in units of the price.
+PENALTY = 10.0
 
 
 def numbers(text: Column) -> Column:

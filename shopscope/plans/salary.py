@@ -65,7 +65,10 @@ def keep_within(reports: DataFrame, fences: Fences, col: str = "salary") -> Data
     return reports.where(x.isNull() | x.between(F.lit(fences.lower), F.lit(fences.upper)))
 
 
-def kept_reports(spark: SparkSession, base: str) -> DataFrame:
+def kept_reports(spark: SparkSession, base: str | DataFrame) -> DataFrame:
+    """Reports without salary outliers; ``base`` may also be this table itself, so several jobs can share one."""
+    if isinstance(base, DataFrame):
+        return base
     r = salary_reports(spark, base)
     return keep_within(r, salary_fences(r))
 

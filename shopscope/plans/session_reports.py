@@ -2,8 +2,8 @@
 
 Each job reads ``web_sessions`` from a table folder, collapses repeated
 deliveries (:func:`shopscope.operators.sessions.clean_sessions`) and returns a
-small result.  The ``*_of`` functions take an already clean session DataFrame,
-so a team that keeps the deduplicated session table (see
+small result.  In place of the folder each job also takes an already clean session
+DataFrame, so a team that keeps the deduplicated session table (see
 :mod:`shopscope.plans.loading`) can run the reports on it directly and skip the
 deduplication shuffle.
 """
@@ -19,9 +19,14 @@ from shopscope.operators.sessions import clean_sessions, with_efficiency, with_t
 from shopscope.sources.tables import read_table
 
 
-def sessions(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+def sessions(spark: SparkSession, base: str | DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The clean session table derived from the raw exports under ``base``
-    (only ``session_id`` and ``columns`` when given)."""
+    (only ``session_id`` and ``columns`` when given).
+
+    ``base`` may also be the clean table itself, so several jobs can share one.
+    """
+    if isinstance(base, DataFrame):
+        return base if columns is None else base.select("session_id", *[c for c in columns if c != "session_id"])
     return clean_sessions(read_table(spark, base, "web_sessions"), columns)
 
 

@@ -1,6 +1,6 @@
 """End-to-end reports that run a family of jobs and store every table.
 
-Each workflow writes its tables as Parquet folders under one output folder
+Each workflow writes its tables as new Parquet folders under one output folder
 (by default a fresh folder under the shared checkpoint directory) and returns
 an index: one row per table with its name, row count and location.
 """
@@ -13,18 +13,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.plans import salary, session_profiles, session_reports
+from shopscope.plans.session_reports import sessions
 from shopscope.session import shared_dir
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[[SparkSession, str | DataFrame], DataFrame]
 
 
-def run_tables(spark: SparkSession, base: str, jobs: dict[str, Job], out_dir: str) -> DataFrame:
+def run_tables(spark: SparkSession, base: str | DataFrame, jobs: dict[str, Job], out_dir: str) -> list[tuple[str, int, str]]:
+    """Store the result of each job; gives its name, number of rows and folder."""
     rows = []
     for name, job in jobs.items():
         path = os.path.join(out_dir, name)
-        job(spark, base).write.mode("overwrite").parquet(path)
+        job(spark, base).write.parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(rows, "table_name string, rows bigint, path string")
+    return rows
+
+
+def index_of(spark: SparkSession, tables: list[tuple[str, int, str]]) -> DataFrame:
+    return spark.createDataFrame(tables, "table_name string, rows bigint, path string")
 
 
 SESSION_REPORT: dict[str, Job] = {
@@ -52,16 +58,20 @@ SESSION_REPORT: dict[str, Job] = {
     "weekend_share_of_purchases": session_reports.weekend_share_of_purchases,
 }
 
-SALARY_ANALYSIS: dict[str, Job] = {
+# Jobs on all salary reports; those below start from the stored kept reports.
+ALL_SALARIES: dict[str, Job] = {
     "missing_counts": salary.salary_missing_counts,
     "quartiles": salary.salary_quartiles,
     "kept_reports": salary.salary_outlier_filter,
-    "shape_after_outliers": salary.salary_shape_after_outliers,
     "level_values": salary.salary_level_values,
-    "level_codes": salary.salary_level_codes,
-    "usd_standardized": salary.salary_usd_standardized,
     "usd_stats": salary.salary_usd_stats,
     "describe": salary.salary_describe,
+}
+
+KEPT_SALARIES: dict[str, Job] = {
+    "shape_after_outliers": salary.salary_shape_after_outliers,
+    "level_codes": salary.salary_level_codes,
+    "usd_standardized": salary.salary_usd_standardized,
     "histogram_auto": salary.salary_histogram_auto,
     "density": salary.salary_density,
     "box_by_experience": salary.salary_box_by_experience,
@@ -83,11 +93,18 @@ SALARY_ANALYSIS: dict[str, Job] = {
 
 def session_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Descriptive session report: profiles, shares, conversion tables, pivots,
-    correlations, histograms and box statistics, all stored; returns the index."""
-    return run_tables(spark, base, SESSION_REPORT, out_dir or shared_dir(spark, "session-report"))
+    correlations, histograms and box statistics, all stored; returns the index.
+
+    Repeated deliveries are collapsed once, and all tables start from the stored result."""
+    out = out_dir or shared_dir(spark, "session-report")
+    tables = run_tables(spark, base, {"sessions": sessions}, out)
+    return index_of(spark, tables + run_tables(spark, spark.read.parquet(tables[0][2]), SESSION_REPORT, out))
 
 
 def salary_analysis(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Salary study: outliers, codes, scaling, distributions, correlations, models,
     residual trend and cross-validation, all stored; returns the index."""
-    return run_tables(spark, base, SALARY_ANALYSIS, out_dir or shared_dir(spark, "salary-analysis"))
+    out = out_dir or shared_dir(spark, "salary-analysis")
+    tables = run_tables(spark, base, ALL_SALARIES, out)
+    kept = spark.read.parquet(os.path.join(out, "kept_reports"))
+    return index_of(spark, tables + run_tables(spark, kept, KEPT_SALARIES, out))

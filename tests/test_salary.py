@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from shopscope.operators.lowess import lowess_trend
 from shopscope.plans import reference_sql
 from shopscope.plans import salary as sal
 from tests.oracle import assert_same, duck
@@ -112,6 +113,17 @@ def test_residual_trend_matches_brute_force(spark, odd):
         assert math.isclose(got[k], v, abs_tol=1e-9)
 
 
+def test_trend_of_many_distinct_x_and_of_none(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=300)
+    y = np.sin(x) + 0.1 * rng.normal(size=300)
+    rows = spark.createDataFrame(zip(x.tolist(), y.tolist()), "x double, y double")
+    want = _lowess_brute(x, y)
+    got = {r.x: r.fitted for r in lowess_trend(rows, "x", "y").collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], v, abs_tol=1e-9) for k, v in want.items())
+    assert lowess_trend(rows.limit(0), "x", "y").collect() == []
+
+
 def test_high_salary_logistic_matches_newton(spark, odd):
     cols, rows = duck(odd, reference_sql("salary_level_codes").replace(
         "SELECT report_id, experience_level, experience_code, expertise_level, expertise_code FROM coded",

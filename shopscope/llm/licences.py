@@ -1,14 +1,16 @@
 """Find licence notices in texts by the Dice coefficient of their word bigrams with licence templates.
 
-A text's lines, its paragraphs and the whole text are compared.  Two sets of bigrams
-can only reach a coefficient when neither is much larger than the other, so templates out
-of these bounds are passed over.  All of it is one projection of built-in functions.
+A text's lines, its paragraphs and the whole text are compared, and every run of words of
+about a template's length, so a notice may stand inside a sentence or wrap over lines.  Two
+sets of bigrams can only reach a coefficient when neither is much larger than the other, so
+templates out of these bounds are passed over.  All of it is one projection of built-in functions.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from shopscope.llm.tables import documents
 SIMILARITY = 0.8
 #: Words too common to tell a notice from other texts.
 COMMON_WORDS = set("a all and any be by for free in is of on or that the this to under use with you".split())
+#: Words that tell licences with the same phrases apart.  A run of words must hold those of its template
+#: and no others, as "licensed under the terms of the" alone is similar to a notice of any licence.
+NAMING_WORDS = sorted("2 3 4 affero apache bsd cc commons gnu gpl lesser mit nc nd noderivatives noncommercial sa sharealike".split())
 
 #: Notices and short licence texts, each with the SPDX identifier of its licence.
 TEMPLATES = [
@@ -63,8 +68,12 @@ TEMPLATES = [
 ]
 
 
+def template_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def template_bigrams(text: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", text.lower())
+    words = template_words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
 
@@ -83,35 +92,100 @@ def telling_words(bigrams: list[str], similarity: float) -> set[str]:
     return chosen
 
 
+def words_of(text: Column) -> Column:
+    """The words in lower case; words are runs of letters and digits."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def successive(words: Column) -> Column:
+    """The pairs of successive words, in order."""
+    return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+
+
 def bigrams(text: Column) -> Column:
-    """The distinct pairs of successive words, in lower case; words are runs of letters and digits."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    """The distinct pairs of successive words."""
+    return F.array_distinct(successive(words_of(text)))
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def dice(unit: Column, template: Column) -> Column:
+    """A struct of the coefficient of two sets of bigrams and the template's licence."""
+    common = F.size(F.array_intersect(unit, template["pairs"]))
+    return F.struct((2.0 * common / (F.size(unit) + F.size(template["pairs"]))).alias("dice"), template["licence"].alias("licence"))
+
+
+def compare_runs(text: Column, known: Column, pairs: list[str]) -> Column:
+    """The coefficients of runs of words with templates of about their length.
+
+    The most similar run begins and ends with bigrams of the template, so only such runs
+    are compared, and only those with enough of these bigrams in between.
+    """
+    naming = F.array(*map(F.lit, NAMING_WORDS))
+
+    def of_template(words: Column, successors: Column, places: Column, t: Column) -> Column:
+        def from_place(first: Column, k: Column) -> Column:
+            ends = F.filter(F.slice(places, k + t["least"], t["most"]), lambda last: last - first < t["most"])
+            named = F.filter(ends, lambda last: F.array_intersect(naming, F.slice(words, first + 1, last - first + 2)) == t["names"])
+            return F.transform(F.transform(named, lambda last: F.array_distinct(F.slice(successors, first + 1, last - first + 1))), lambda unit: dice(unit, t))
+
+        return F.flatten(F.transform(places, from_place))
+
+    def of_words(words: Column, successors: Column) -> Column:
+        hits = F.filter(F.transform(successors, lambda pair, i: F.struct(i.alias("place"), pair.alias("pair"))), lambda h: h["pair"].isin(pairs))
+
+        def of_hits(hits: Column) -> Column:
+            def compare(t: Column) -> Column:
+                places = F.transform(F.filter(hits, lambda h: F.array_contains(t["pairs"], h["pair"])), lambda h: h["place"])
+                return bound(places, lambda places: of_template(words, successors, places, t))
+
+            return F.flatten(F.transform(known, compare))
+
+        return bound(hits, of_hits)
+
+    return bound(words_of(text), lambda words: bound(successive(words), lambda successors: of_words(words, successors)))
 
 
 def find_licences(text: Column, templates: list[tuple[str, str]] = TEMPLATES, similarity: float = SIMILARITY) -> Column:
     """The licences that a text names: structs of ``dice`` and ``licence``, most similar first, one per licence."""
     kind = "array<struct<dice:double,licence:string>>"
-    sets = [(licence, template_bigrams(template)) for licence, template in templates]
-    words = sorted({word for _, pairs in sets for word in telling_words(pairs, similarity)})
-    known = F.array(*(F.struct(F.lit(licence).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs")) for licence, pairs in sets))
+    smallest, largest = similarity / (2 - similarity), (2 - similarity) / similarity
+    sets = [(licence, template_bigrams(template), sorted(set(NAMING_WORDS).intersection(template_words(template)))) for licence, template in templates]
+    words = sorted({word for _, pairs, _ in sets for word in telling_words(pairs, similarity)})
+    known = F.array(
+        *(
+            F.struct(
+                F.lit(licence).alias("licence"),
+                F.array(*map(F.lit, pairs)).alias("pairs"),
+                F.array(*map(F.lit, names)).cast("array<string>").alias("names"),
+                F.lit(math.ceil(len(pairs) * smallest - 1e-9)).alias("least"),
+                F.lit(math.floor(len(pairs) * largest + 1e-9)).alias("most"),
+            )
+            for licence, pairs, names in sets
+        )
+    )
     # Lines, paragraphs and the whole text; longer ones than any template allows are passed over unread.
-    most = max(len(pairs) for _, pairs in sets) * (2 - similarity) / similarity
+    most = max(len(pairs) for _, pairs, _ in sets) * largest
     pieces = F.array_union(F.array_union(F.split(text, r"\n"), F.split(text, r"\n\s*\n")), F.array(text))
     units = F.transform(pieces, bigrams)
-    smallest, largest = similarity / (2 - similarity), (2 - similarity) / similarity
 
     def compare(unit: Column) -> Column:
         size = F.size(unit)
         near = F.filter(known, lambda t: (size >= F.size(t["pairs"]) * smallest) & (size <= F.size(t["pairs"]) * largest))
-        return F.transform(near, lambda t: F.struct((2.0 * F.size(F.array_intersect(unit, t["pairs"])) / (size + F.size(t["pairs"]))).alias("dice"), t["licence"].alias("licence")))
+        return F.transform(near, lambda t: dice(unit, t))
 
     found = F.flatten(F.transform(F.filter(units, lambda u: (F.size(u) > 0) & (F.size(u) <= most)), compare))
-    similar = F.sort_array(F.filter(found, lambda f: f["dice"] >= similarity), asc=False)
-    names = F.array_distinct(F.transform(similar, lambda f: f["licence"]))
-    best = F.transform(names, lambda n: F.element_at(F.filter(similar, lambda f: f["licence"] == n), 1))
-    return F.when(text.rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])"), best.cast(kind)).otherwise(F.array().cast(kind))
+    runs = compare_runs(text, known, sorted({pair for _, pairs, _ in sets for pair in pairs}))
+
+    def best(similar: Column) -> Column:
+        names = F.array_distinct(F.transform(similar, lambda f: f["licence"]))
+        return F.transform(names, lambda n: F.element_at(F.filter(similar, lambda f: f["licence"] == n), 1))
+
+    similar = F.sort_array(F.filter(F.concat(found, runs), lambda f: f["dice"] >= similarity), asc=False)
+    return F.when(text.rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])"), bound(similar, best).cast(kind)).otherwise(F.array().cast(kind))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

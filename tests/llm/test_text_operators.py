@@ -119,3 +119,22 @@ def test_licences(spark, odd_docs):
     assert (found[1].licence, found[1].dice, found[1].licences) == ("MIT", 1.0, ["MIT"])
     assert found[2].licence == "Apache-2.0" and found[3].licence is None and found[4].licences == []
     assert licences.scan_licences(odd_docs).count() == len(ODD_ROWS)
+
+
+def test_licence_notices_among_other_words(spark):
+    # Made up for the test.
+    texts = {
+        "Copyright 2020 Example Inc. Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "The parser is small. Released under the MIT License. It has no other parts and needs none.": ["MIT"],
+        "The tool, available under the MIT License, reads tables.": ["MIT"],
+        "Read this first.\nThis work is licensed under the GNU General\nPublic License, version 3.\nThen go on with the next part.": ["GPL-3.0"],
+        "// Some code of ours. SPDX-License-Identifier: MIT and SPDX-License-Identifier: Apache-2.0 hold here": ["MIT", "Apache-2.0"],
+        "We say that " + licences.TEMPLATES[4][1].replace(" of this software", "\n * of this fine software") + " keep this notice.": ["MIT"],
+        # Phrases that notices of several licences share name none of them.
+        "In short, this project is licensed under the terms of the Example Public License, which is our own.": [],
+        "See SPDX-License-Identifier: Zlib for the part that packs files": [],
+        "Our texts are licensed under CC BY-NC 4.0 until further notice": ["CC-BY-NC-4.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())

@@ -3,7 +3,7 @@
 Pages fetched with status 200 are parsed by their retailer's layout into
 product records; all other pages are reported as rejects and never parsed.
 Records are written as one CSV file set per layout, with the layout's own
-column order.
+column order; those without a known layout are a set of their own.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ LAYOUT_COLUMNS = {
     "price_range": ["page_id", "layout", "url", "product_name", "product_description", "price", "ingredients"],
 }
 PRODUCT_COLUMNS = ["page_id", "layout", "url", "product_name", "product_description", "price", "ingredients"]
+#: The columns of each CSV file set; "other" takes the products without a known layout.
+CSV_COLUMNS = LAYOUT_COLUMNS | {"other": PRODUCT_COLUMNS}
 
 
 def pages_with_layout(spark: SparkSession, base: str) -> DataFrame:
@@ -65,12 +67,13 @@ def extract_price_range_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_catalog(products: DataFrame, out_dir: str) -> dict[str, str]:
-    """One CSV file set per layout under ``out_dir``, replacing earlier output."""
+    """One CSV file set per layout, and one of products without a known layout, under ``out_dir``, replacing earlier output."""
+    file_set = F.when(F.col("layout").isin(*LAYOUT_COLUMNS), F.col("layout")).otherwise("other")
     paths = {}
-    for layout, cols in LAYOUT_COLUMNS.items():
-        path = os.path.join(out_dir, layout)
-        write_text_csv(products.where(F.col("layout") == layout).select(*cols), path)
-        paths[layout] = path
+    for name, cols in CSV_COLUMNS.items():
+        path = os.path.join(out_dir, name)
+        write_text_csv(products.where(file_set == name).select(*cols), path)
+        paths[name] = path
     return paths
 
 
@@ -78,7 +81,7 @@ def build_catalog(spark: SparkSession, base: str, out_dir: str) -> tuple[DataFra
     """Parse pages once into a staged Parquet table, write the CSV sets and the rejects.
 
     Returns the staged products and rejects.  Staging cuts the lineage, so the
-    two CSV writes and the caller read parsed rows instead of parsing twice.
+    CSV writes and the caller read parsed rows instead of parsing twice.
     """
     pages = pages_with_layout(spark, base)
     staged = os.path.join(out_dir, "products.parquet")
@@ -101,7 +104,7 @@ CSV_SCHEMAS = {
     layout: T.StructType(
         [T.StructField("page_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in cols[1:]]
     )
-    for layout, cols in LAYOUT_COLUMNS.items()
+    for layout, cols in CSV_COLUMNS.items()
 }
 
 

@@ -101,6 +101,22 @@ def test_export_round_trip(spark, odd, tmp_path):
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
 
 
+def test_products_without_a_known_layout_are_exported(spark, odd, tmp_path):
+    base = str(tmp_path / "tables")
+    pages = spark.read.parquet(f"{odd}/product_pages.parquet").where("status_code = 200").limit(20)
+    # Made up for the test: a retailer that is not listed, none at all, and one with a layout of its own.
+    retailers = spark.read.parquet(f"{odd}/retailers.parquet")
+    strange = [pages.limit(1).withColumns({"page_id": F.lit(-i).cast("long"), "retailer_id": F.lit(r).cast(pages.schema["retailer_id"].dataType)}) for i, r in enumerate((-7, None, -8), 1)]
+    for page in strange:
+        pages = pages.unionByName(page)
+    pages.write.parquet(f"{base}/product_pages.parquet")
+    own = retailers.limit(1).withColumns({"retailer_id": F.lit(-8).cast(retailers.schema["retailer_id"].dataType), "layout": F.lit("auction")})
+    retailers.unionByName(own).write.parquet(f"{base}/retailers.parquet")
+    back = catalog.export_products_csv(spark, base, str(tmp_path / "out"))
+    assert back.count() == 23
+    assert {r.page_id: r.layout for r in back.where("page_id < 0").collect()} == {-1: None, -2: None, -3: "auction"}
+
+
 def test_salary_csv_round_trip(spark, odd, tmp_path):
     back = loading.load_salary_csv(spark, odd, str(tmp_path / "sal"))
     src = spark.read.parquet(f"{odd}/salary_reports.parquet")

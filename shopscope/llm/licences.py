@@ -191,7 +191,8 @@ def find_licences(text: Column, templates: list[tuple[str, str]] = TEMPLATES, si
 def scan_licences(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the most similar ``licence`` and its ``dice``, and all ``licences`` found.
 
-    Texts without a notice, null and empty ones have a null licence.  Null ids and repeated rows
+    Texts without a notice, null and empty ones have a null licence.  "All rights reserved." grants
+    no licence and is not reported.  Null ids and repeated rows
     are kept as they are, other columns are ignored, and no row leaves its partition.
     """
     found = docs.select("doc_id", find_licences(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("found"))

@@ -1,9 +1,9 @@
 """Find licence notices in texts by the Dice coefficient of their word bigrams with licence templates.
 
-A text's lines, its paragraphs and the whole text are compared, and every run of words of
-about a template's length, so a notice may stand inside a sentence or wrap over lines.  Two
-sets of bigrams can only reach a coefficient when neither is much larger than the other, so
-templates out of these bounds are passed over.  All of it is one projection of built-in functions.
+Every run of words of about a template's length is compared, so a notice may stand alone,
+inside a sentence or wrap over lines.  Two sets of bigrams can only reach a coefficient when
+neither is much larger than the other, so templates out of these bounds are passed over.  All
+of it is one projection of built-in functions.
 """
 
 from __future__ import annotations
@@ -22,14 +22,50 @@ SIMILARITY = 0.8
 COMMON_WORDS = set("a all and any be by for free in is of on or that the this to under use with you".split())
 #: Words that tell licences with the same phrases apart.  A run of words must hold those of its template
 #: and no others, as "licensed under the terms of the" alone is similar to a notice of any licence.
-NAMING_WORDS = sorted("2 3 4 affero apache bsd cc commons gnu gpl lesser mit nc nd noderivatives noncommercial sa sharealike".split())
-
-#: Notices and short licence texts, each with the SPDX identifier of its licence.
+NAMING_WORDS = sorted(
+    "1 2 3 4 affero agpl apache bsd cc cc0 commons gnu gpl isc lesser lgpl mit mozilla mpl nc nd noderivatives noncommercial sa sharealike unlicense zero".split()
+)
+
+#: Licences by SPDX identifier, with the names that notices give them.
+NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL version 2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+}
+#: Ways to say that something is under a licence.
+NOTICES = ["Released under the {}.", "This project is licensed under the {}.", "This work is licensed under the {}.", "This project is licensed under the terms of the {}.", "Licensed under the {}."]
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+FREE_SOFTWARE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by the Free "
+    "Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+
+#: Notices and parts of licence texts, each with the SPDX identifier of its licence.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
+    *((licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in [*NAMES, "CC0-1.0", "Unlicense"]),
+    *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in CREATIVE_COMMONS),
+    *((f"CC-{kind}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for kind, name in CREATIVE_COMMONS.items()),
+    *((licence, FREE_SOFTWARE.format(*names[0].split(", version "))) for licence, names in NAMES.items() if "GNU" in names[0]),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
@@ -37,35 +73,26 @@ TEMPLATES = [
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
         "is furnished to do so, subject to the following conditions:",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
     (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    # Both BSD texts begin like this; the longer one goes on with a third condition.
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
         "conditions are met:",
     ),
     (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
-        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+#: A licence whose text holds all of another one's, which is then not reported beside it.
+INCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 
 def template_words(text: str) -> list[str]:
@@ -102,11 +129,6 @@ def successive(words: Column) -> Column:
     return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def bigrams(text: Column) -> Column:
-    """The distinct pairs of successive words."""
-    return F.array_distinct(successive(words_of(text)))
-
-
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -167,24 +189,15 @@ def find_licences(text: Column, templates: list[tuple[str, str]] = TEMPLATES, si
             for licence, pairs, names in sets
         )
     )
-    # Lines, paragraphs and the whole text; longer ones than any template allows are passed over unread.
-    most = max(len(pairs) for _, pairs, _ in sets) * largest
-    pieces = F.array_union(F.array_union(F.split(text, r"\n"), F.split(text, r"\n\s*\n")), F.array(text))
-    units = F.transform(pieces, bigrams)
-
-    def compare(unit: Column) -> Column:
-        size = F.size(unit)
-        near = F.filter(known, lambda t: (size >= F.size(t["pairs"]) * smallest) & (size <= F.size(t["pairs"]) * largest))
-        return F.transform(near, lambda t: dice(unit, t))
-
-    found = F.flatten(F.transform(F.filter(units, lambda u: (F.size(u) > 0) & (F.size(u) <= most)), compare))
     runs = compare_runs(text, known, sorted({pair for _, pairs, _ in sets for pair in pairs}))
 
     def best(similar: Column) -> Column:
         names = F.array_distinct(F.transform(similar, lambda f: f["licence"]))
+        for longer, shorter in INCLUDES.items():
+            names = F.when(F.array_contains(names, longer), F.array_remove(names, shorter)).otherwise(names)
         return F.transform(names, lambda n: F.element_at(F.filter(similar, lambda f: f["licence"] == n), 1))
 
-    similar = F.sort_array(F.filter(F.concat(found, runs), lambda f: f["dice"] >= similarity), asc=False)
+    similar = F.sort_array(F.filter(runs, lambda f: f["dice"] >= similarity), asc=False)
     return F.when(text.rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])"), bound(similar, best).cast(kind)).otherwise(F.array().cast(kind))
 
 

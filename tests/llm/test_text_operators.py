@@ -121,20 +121,56 @@ def test_licences(spark, odd_docs):
     assert licences.scan_licences(odd_docs).count() == len(ODD_ROWS)
 
 
+def plain_licences(text: str) -> dict[str, float]:
+    """The best Dice coefficient of each licence over all runs of words between two bigrams of a template."""
+    words = licences.template_words(text)
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+    found = {}
+    for licence, template in licences.TEMPLATES:
+        wanted = set(licences.template_bigrams(template))
+        names = set(licences.template_words(template)).intersection(licences.NAMING_WORDS)
+        places = [i for i, pair in enumerate(pairs) if pair in wanted]
+        for first in places:
+            for last in places:
+                run = set(pairs[first : last + 1])
+                dice = 2 * len(run & wanted) / (len(run) + len(wanted))
+                if run and dice >= 0.8 and names == set(words[first : last + 2]).intersection(licences.NAMING_WORDS):
+                    found[licence] = max(found.get(licence, 0), dice)
+    if "BSD-3-Clause" in found:
+        found.pop("BSD-2-Clause", None)
+    return found
+
+
 def test_licence_notices_among_other_words(spark):
     # Made up for the test.
-    texts = {
-        "Copyright 2020 Example Inc. Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
-        "The parser is small. Released under the MIT License. It has no other parts and needs none.": ["MIT"],
-        "The tool, available under the MIT License, reads tables.": ["MIT"],
-        "Read this first.\nThis work is licensed under the GNU General\nPublic License, version 3.\nThen go on with the next part.": ["GPL-3.0"],
-        "// Some code of ours. SPDX-License-Identifier: MIT and SPDX-License-Identifier: Apache-2.0 hold here": ["MIT", "Apache-2.0"],
-        "We say that " + licences.TEMPLATES[4][1].replace(" of this software", "\n * of this fine software") + " keep this notice.": ["MIT"],
+    permission = next(text for _, text in licences.TEMPLATES if text.startswith("Permission is"))
+    bsd, third = (next(text for _, text in licences.TEMPLATES if text.startswith(start)) for start in ("Redistribution", "Neither"))
+    notices = {
+        "Copyright 2020 Example Inc. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "The tool, available under the MIT License, reads tables.": "MIT",
+        "This work is licensed under the GNU General\nPublic License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "We say that " + permission.replace(" of this software", "\n * of this fine software") + " keep this notice.": "MIT",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "AGPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "Our texts are licensed under CC BY-NC 4.0 until further notice": "CC-BY-NC-4.0",
+        f"{bsd}\n1. Redistributions of source code keep this notice.\n2. So do binaries.": "BSD-2-Clause",
+        f"{bsd}\n1. Redistributions of source code keep this notice.\n2. So do binaries.\n3. {third}": "BSD-3-Clause",
+        "This project is licensed under the terms of the ISC license.": "ISC",
         # Phrases that notices of several licences share name none of them.
-        "In short, this project is licensed under the terms of the Example Public License, which is our own.": [],
-        "See SPDX-License-Identifier: Zlib for the part that packs files": [],
-        "Our texts are licensed under CC BY-NC 4.0 until further notice": ["CC-BY-NC-4.0"],
+        "This project is licensed under the terms of the GPL license.": None,
+        "This project is licensed under the terms of the Example license.": None,
+        "In short, this project is licensed under the terms of the Example Public License, which is our own.": None,
+        "See SPDX-License-Identifier: Zlib for the part that packs files": None,
     }
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
-    assert [found[i] for i in range(len(texts))] == list(texts.values())
+    around = ["{}", "Read this first.\n{}\nThen go on with the next part.", "The parser is small. {} It has no other parts."]
+    texts = [(form.format(notice), licence) for notice, licence in notices.items() for form in around]
+    texts.append(("// Some code of ours. SPDX-License-Identifier: MIT and SPDX-License-Identifier: Apache-2.0 hold here", "Apache-2.0"))
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licences.scan_licences(docs).collect()}
+    for i, (text, licence) in enumerate(texts):
+        wanted = plain_licences(text)
+        assert set(found[i].licences) == set(wanted) and (found[i].dice or 0) == max(wanted.values(), default=0), text
+        assert licence in wanted if licence else not wanted, text
+        assert len(wanted) == (licence is not None) or i == len(texts) - 1

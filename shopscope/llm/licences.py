@@ -164,7 +164,10 @@ def compare_runs(text: Column, known: Column, pairs: list[str]) -> Column:
                 places = F.transform(F.filter(hits, lambda h: F.array_contains(t["pairs"], h["pair"])), lambda h: h["place"])
                 return bound(places, lambda places: of_template(words, successors, places, t))
 
-            return F.flatten(F.transform(known, compare))
+            # Only templates whose naming words all occur can match.
+            said = F.array_intersect(naming, words)
+            possible = bound(said, lambda said: F.filter(known, lambda t: F.size(F.array_except(t["names"], said)) == 0))
+            return F.flatten(F.transform(possible, compare))
 
         return bound(hits, of_hits)
 

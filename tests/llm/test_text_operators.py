@@ -87,8 +87,8 @@ def test_contamination_equals_brute_force(spark, odd_docs, no_docs):
                     hit |= set(range(i, i + size))
                     ids.add(item or "")
         want[(doc_id, len(words), len(hit), tuple(sorted(ids)))] += 1
-    for limit in (1 << 20, 1):  # one pass, and a pass for each item
-        found = decontamination.find_contamination(odd_docs, table, "shared", limit=limit).select("doc_id", "shared.*").collect()
+    for splits in (1, 5):
+        found = decontamination.find_contamination(odd_docs, table, "shared", splits=splits).select("doc_id", "shared.*").collect()
         assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in found) == want
     clean = Counter()
     for (doc_id, n_words, n_hit, _), rows in want.items():

@@ -28,6 +28,8 @@ from shopscope.session import shared_dir
 SHINGLE_WORDS = 4
 DISTANCE = 4
 SEED = 42
+#: Tasks that share the fingerprints of one component.
+PARTS = 32
 #: Variants that are compared at once in one task.
 VARIANTS = 4_000_000
 
@@ -161,10 +163,15 @@ def _grouped(docs: DataFrame, distance: int) -> DataFrame:
     docs.select("doc_id", *row_keys(), fingerprint(F.col("text").cast("string")).alias("print")).write.parquet(stored)
     prints = spark.read.parquet(stored)
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    members = connect(link_fingerprints(firsts, distance))
-    rooted = firsts.join(members, F.col("print") == F.col("a"), "left").select("print", "first", F.coalesce("b", "print").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(smallest, "root").select("print", "root", "component_id"), "print")
+    linked = firsts.join(connect(link_fingerprints(firsts, distance)), F.col("print") == F.col("a")).select("print", "first", F.col("b").alias("root"))
+    # One component may hold most fingerprints, so its smallest id goes to them in several tasks.
+    least = linked.groupBy("root").agg(F.min("first").alias("least")).join(firsts, F.col("root") == F.col("print"))
+    least = least.select("root", F.least("least", "first").alias("component_id"))
+    dealt = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    members = linked.withColumn("part", F.pmod(F.hash("print"), F.lit(PARTS)).cast("int")).join(dealt, ["root", "part"])
+    grouped = members.select("print", "root", "component_id").union(least.select(F.col("root").alias("print"), "root", "component_id"))
+    every = firsts.join(grouped, "print", "left").select("print", F.coalesce("root", "print").alias("root"), F.coalesce("component_id", "first").alias("component_id"))
+    return prints.join(every, "print")
 
 
 def group_near_texts(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopscope.llm.bpe import encoder, vocabulary
-from shopscope.llm.runs import Segment, place_by_rank
+from shopscope.llm.runs import Segment, place_by_rank, with_place
 from shopscope.llm.spans import blocks
 from shopscope.llm.tables import default_tokenizer, documents
 from shopscope.session import shared_dir
@@ -66,10 +66,11 @@ def pack(pieces: DataFrame, order: list[str], length: str = "length", capacity:
     """``pieces`` with ``sequence_id`` and ``offset``: each piece lies in one sequence, without gaps from 0.
 
     ``pieces`` is a stored table with lengths from 1 to ``capacity``.  ``order`` names columns that
-    tell pieces apart; rows equal in them may swap places.  An empty table stays empty.
+    tell pieces apart; rows equal in them may swap places.  An empty table stays empty.  Columns
+    named ``sequence_id`` or ``offset`` give way.
     """
-    placed = place_by_rank(pieces, length, order, lambda counts: match_runs(counts, capacity))
-    return placed.select(*pieces.columns, F.col("_number").alias("sequence_id"), F.col("_shared").alias("offset"))
+    placed = place_by_rank(pieces, F.col(length), order, lambda counts: match_runs(counts, capacity))
+    return with_place(placed, pieces, "sequence_id", ("offset", "long"))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:

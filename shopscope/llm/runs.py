@@ -10,38 +10,42 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Parts that a run is dealt into while it is ranked; a part is one task's work at most.
+#: Parts that a run is dealt into at least while it is ranked.
 PARTS = 256
+#: Rows of a part at most, were all rows in one run; a part is one task's work.
+PART_ROWS = 1_000_000
 
 #: (run, first rank, rows, number that the first row gets, number that all its rows share)
 Segment = tuple[int, int, int, int, int]
 
 
-def place_by_rank(rows: DataFrame, run: str, order: list[str], plan: Callable[[dict[int, int]], Iterable[Segment]]) -> DataFrame:
-    """``rows`` with ``_number``, counted up within their segment from its start, and ``_shared``, the segment's own.
+def place_by_rank(rows: DataFrame, run: Column, order: list[str], plan: Callable[[dict[int, int]], Iterable[Segment]], part_rows: int = PART_ROWS) -> DataFrame:
+    """Each row as a struct ``row`` with its ``number``, counted up within its segment, and ``shared``, the segment's own.
 
     ``rows`` must give the same rows each time it is read (a stored table).  The number of
     runs must be bounded by a parameter, not by the data; the plan is then bounded too,
-    and only it passes through the driver.
+    and only it passes through the driver.  Columns of any name are kept inside ``row``.
     """
-    part = F.pmod(F.xxhash64(*order), F.lit(PARTS))
-    rows = rows.withColumn("_part", part)
-    sizes = rows.groupBy(run, "_part").agg(F.count("*").alias("_rows"))
-    counts = {r[0]: r[1] for r in sizes.groupBy(run).agg(F.sum("_rows")).collect()}
-    segments = rows.sparkSession.createDataFrame(list(plan(counts)), "_run long, _first long, _size long, _start long, _shared long")
-    before = Window.partitionBy(run).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(F.col(run).alias("_r"), F.col("_part").alias("_p"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    ranked = (
-        rows.withColumn("_rank", F.row_number().over(Window.partitionBy(run, "_part").orderBy(*order)) - 1)
-        .join(offsets, (F.col(run) == F.col("_r")) & (F.col("_part") == F.col("_p")))
-        .withColumn("_rank", F.col("_rank") + F.col("_before"))
-    )
-    inside = (F.col(run) == F.col("_run")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_first") + F.col("_size"))
-    return (
-        ranked.join(F.broadcast(segments), inside)
-        .withColumn("_number", F.col("_start") + F.col("_rank") - F.col("_first"))
-        .drop("_part", "_p", "_r", "_before", "_rank", "_run", "_first", "_size", "_start")
-    )
+    parts = max(PARTS, -(-rows.count() // part_rows))
+    part = F.pmod(F.xxhash64(*(F.col(f"`{name}`") for name in order)), F.lit(parts))
+    rows = rows.select(F.struct("*").alias("row"), run.cast("long").alias("run"), part.alias("part"))
+    sizes = rows.groupBy("run", "part").agg(F.count("*").alias("rows"))
+    counts = {r[0]: r[1] for r in sizes.groupBy("run").agg(F.sum("rows")).collect()}
+    segments = rows.sparkSession.createDataFrame(list(plan(counts)), "run long, first long, size long, start long, shared long")
+    before = Window.partitionBy("run").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("run", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
+    within = Window.partitionBy("run", "part").orderBy(*(F.col("row").getField(name) for name in order))
+    ranked = rows.withColumn("rank", F.row_number().over(within) - 1).join(offsets, ["run", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
+    r, s = ranked.alias("r"), F.broadcast(segments).alias("s")
+    inside = (F.col("r.run") == F.col("s.run")) & (F.col("r.rank") >= F.col("s.first")) & (F.col("r.rank") < F.col("s.first") + F.col("s.size"))
+    return r.join(s, inside).select("r.row", (F.col("s.start") + F.col("r.rank") - F.col("s.first")).alias("number"), "s.shared")
+
+
+def with_place(placed: DataFrame, rows: DataFrame, number: str, shared: tuple[str, str]) -> DataFrame:
+    """The columns of ``rows`` with ``number`` and ``shared`` (name and type) under these names; columns that had these names give way."""
+    new = {number.lower(): F.col("number").alias(number), shared[0].lower(): F.col("shared").cast(shared[1]).alias(shared[0])}
+    kept = [F.col("row").getField(name).alias(name) for name in rows.columns if name.lower() not in new]
+    return placed.select(*kept, *new.values())

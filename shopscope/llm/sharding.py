@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopscope.llm.runs import Segment, place_by_rank
+from shopscope.llm.runs import Segment, place_by_rank, with_place
 from shopscope.llm.spans import mix
 from shopscope.llm.tables import documents
 from shopscope.session import shared_dir
@@ -70,19 +70,17 @@ def assign_shards(rows: DataFrame, key: str, shards: int, nodes: int = VIRTUAL_N
     """``rows`` with ``shard`` (from 0) and ``slot``, the gapless place in it from 0.
 
     Shards differ by one row at most.  Rows with null or repeated keys fall in one arc and
-    overflow like others.  ``rows`` is a stored table; an empty one stays empty.
+    overflow like others.  ``rows`` is a stored table; an empty one stays empty.  Its own columns
+    ``shard`` and ``slot``, if any, give way.
     """
     points, owner = ring(shards, nodes)
-    schema = T.StructType([*rows.schema.fields, T.StructField("_arc", T.LongType())])
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arcs = np.searchsorted(points, batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)) % len(points)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(arcs, pa.int64())], names=schema.names)
+    @F.arrow_udf(T.LongType())
+    def arc(hashes: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(points, hashes.to_numpy(zero_copy_only=False)) % len(points), pa.int64())
 
-    on_ring = rows.withColumn("_arc", F.xxhash64(key)).mapInArrow(find, schema)
-    placed = place_by_rank(on_ring, "_arc", rows.columns, partial(fill_shards, owner, shards))
-    return placed.select(*rows.columns, F.col("_shared").cast("int").alias("shard"), F.col("_number").alias("slot"))
+    placed = place_by_rank(rows, arc(F.xxhash64(key)), rows.columns, partial(fill_shards, owner, shards))
+    return with_place(placed, rows, "slot", ("shard", "int"))
 
 
 def document_shards(spark: SparkSession, tables: str, shards: int = 40) -> DataFrame:

@@ -8,9 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopscope.llm import decontamination, licences, packing, quality, sharding, token_counts
+from shopscope.llm import decontamination, licences, packing, quality, runs, sharding, token_counts
 from shopscope.llm.bpe import encoder, vocabulary
 from shopscope.llm.tables import default_tokenizer
 from tests.llm.conftest import ODD_ROWS, WORDS
@@ -70,6 +71,32 @@ def test_shards_differ_by_one_row_and_few_rows_move(spark):
     assert sharding.assign_shards(rows.limit(0).checkpoint(), "doc_id", 3).count() == 0
 
 
+def test_columns_of_any_name_survive_placing(spark):
+    names = ["_part", "_rank", "_number", "_shared", "_arc", "row", "run", "part", "number", "shared", "rank", "shard", "slot", "offset", "length"]
+    rows = spark.range(60).select(F.col("id").alias("doc_id"), *(F.when(F.col("id") >= 0, 7).alias(name) for name in names)).checkpoint()
+    sharded = sharding.assign_shards(rows, "doc_id", 4)
+    packed = packing.pack(rows, ["doc_id"], capacity=20)
+    sizes = []
+    for found, new in ((sharded, ["slot", "shard"]), (packed, ["sequence_id", "offset"])):
+        old = [name for name in rows.columns if name not in new]
+        assert found.columns == [*old, *new]
+        values = [r.asDict() for r in found.collect()]
+        assert sorted(r["doc_id"] for r in values) == [*range(60)] and all(r[name] == 7 for r in values for name in old[1:])
+        sizes.append(Counter(Counter(r["shard" if "shard" in new else "sequence_id"] for r in values).values()))
+    assert sizes == [{15: 4}, {2: 30}]
+
+
+def test_large_runs_are_ranked_in_more_parts(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2900, 5).otherwise(3).alias("length")).checkpoint()
+
+    def filled(part_rows):
+        placed = runs.place_by_rank(rows, F.col("length"), ["doc_id"], lambda counts: packing.match_runs(counts, 13), part_rows)
+        found = placed.groupBy("number").agg(F.sort_array(F.collect_list("row.length")).alias("lengths")).collect()
+        return Counter(tuple(r.lengths) for r in found)
+
+    assert filled(2) == filled(10**6) and sum(filled(2).values()) == 1450
+
+
 def test_contamination_equals_brute_force(spark, odd_docs, no_docs):
     items = [("a", " ".join(WORDS[10:40]).upper()), ("b", "Two, WORDS!"), ("c", None), ("d", ""), (None, " ".join(WORDS[30:50])), ("a", "x y")]
     table = spark.createDataFrame(items, "item_id string, text string")

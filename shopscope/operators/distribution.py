@@ -5,11 +5,13 @@ and a robust local-regression trend.  These are the data behind charts.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.operators.joins import join_lookup
+from shopscope.operators.ordering import cumulative
 from shopscope.operators.quantiles import exact_quantile, exact_quantiles
 
 #: Bandwidths from a value at which its Gaussian kernel is 0 in double precision.
@@ -125,9 +127,55 @@ def box_stats(df: DataFrame, by: str, col: str, whis: float = 1.5) -> DataFrame:
     return out.select(by, "rows", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
-def point_counts(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Scatter data: number of rows at each distinct (x, y) point."""
-    return df.groupBy(x, y).agg(F.count(F.lit(1)).alias("rows"))
+def point_cells(long: DataFrame, key: str, x: str, y: str, bins: int = 30) -> DataFrame:
+    """Scatter data of bounded size: rows per cell of a grid with ``bins`` equal-width bins on each axis.
+
+    Axes run from the smallest to the largest value of each ``key``, as in ``histogram``.  Only cells
+    with rows are listed: key, x_bin, y_bin, their lower edges, rows.
+    """
+    ranges = long.groupBy(key).agg(*(f(c).alias(f"_{name}_{c}") for c in (x, y) for name, f in (("lo", F.min), ("hi", F.max))))
+
+    def axis(c: str) -> tuple[Column, Column]:
+        same = F.when(F.col(f"_lo_{c}") == F.col(f"_hi_{c}"), 0.5).otherwise(0.0)
+        return F.col(f"_lo_{c}") - same, F.col(f"_hi_{c}") + same
+
+    cells = join_lookup(long, ranges, key)
+    edges = []
+    for c, name in ((x, "x"), (y, "y")):
+        lo, hi = axis(c)
+        cells = cells.withColumn(f"{name}_bin", _bin_index(F.col(c), lo, hi, F.lit(bins)).cast("int"))
+        edges.append((lo + F.col(f"{name}_bin") * (hi - lo) / bins).alias(f"{name}_lower"))
+    counted = cells.select(key, "x_bin", "y_bin", *edges).groupBy(key, "x_bin", "y_bin").agg(F.min("x_lower").alias("x_lower"), F.min("y_lower").alias("y_lower"), F.count("*").alias("rows"))
+    return counted
+
+
+def distribution_distance(left: DataFrame, right: DataFrame, numeric: Sequence[str], levels: Sequence[str]) -> DataFrame:
+    """How far the values of each column lie apart in two tables: ``column``, ``distance``, and the percentage missing on each side.
+
+    Numeric columns: the largest difference between the shares of values up to any x.  ``levels``: half
+    the summed differences between the shares of each value.  NULL and NaN are missing.  The
+    distance is NULL where a side has no value, a percentage where it has no row.
+    """
+    spark = left.sparkSession
+
+    def long(df: DataFrame, side: str) -> DataFrame:
+        columns = [(c, F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(None)) for c in numeric] + [(c, F.lit(None), F.col(c)) for c in levels]
+        values = [F.struct(F.lit(c).alias("column"), v.cast("double").alias("value"), t.cast("string").alias("level")) for c, v, t in columns]
+        counted = df.select(F.inline(F.array(*values))).groupBy("column", "value", "level").agg(F.count("*").alias(side))
+        return counted.withColumn("right" if side == "left" else "left", F.lit(0).cast("long"))
+
+    counts = long(left, "left").unionByName(long(right, "right")).groupBy("column", "value", "level").agg(F.sum("left").alias("left"), F.sum("right").alias("right"))
+    some = F.col("value").isNotNull() | F.col("level").isNotNull()
+    sides = ("left", "right")
+    totals = counts.groupBy("column").agg(*(F.sum(s).alias(f"{s}_rows") for s in sides), *(F.sum(F.when(some, F.col(s)).otherwise(0)).alias(f"{s}_values") for s in sides))
+    run = cumulative(counts.where(F.col("value").isNotNull()), ["column"], ["value"], sums={f"{s}_upto": F.col(s) for s in sides})
+    gaps = run.select("column", "left_upto", "right_upto").join(F.broadcast(totals), "column")  # one row per column of a table
+    gaps = gaps.groupBy("column").agg(F.max(F.abs(F.try_divide("left_upto", "left_values") - F.try_divide("right_upto", "right_values"))).alias("distance"))
+    shares = counts.where(F.col("level").isNotNull()).join(F.broadcast(totals), "column")
+    shares = shares.groupBy("column").agg((F.sum(F.abs(F.try_divide("left", "left_values") - F.try_divide("right", "right_values"))) / 2).alias("distance"))
+    names = spark.createDataFrame([(c,) for c in (*numeric, *levels)], "column string")
+    missing = [(100 * F.try_divide(F.col(f"{s}_rows") - F.col(f"{s}_values"), F.col(f"{s}_rows"))).alias(f"{s}_missing_pct") for s in sides]
+    return names.join(totals, "column", "left").join(gaps.union(shares), "column", "left").select("column", "distance", *missing)
 
 
 def kde_by(long: DataFrame, key: str, value: str, points: int = 200, cut: float = 3.0) -> DataFrame:

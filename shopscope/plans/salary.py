@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -309,14 +309,13 @@ def salary_residual_trend(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- high-salary logistic model
 
 
-def high_salary_model(kept: DataFrame):
+def fit_high_salary(flagged: DataFrame) -> LogisticRegressionModel:
     """L2 logistic regression (C = 1, intercept free) of High_Salary on the expertise code.
 
     The single feature takes few values, so rows are first reduced to one row
     per (code, class) with a weight; MLlib's weighted objective is the mean
     loss, so regParam = 1 / n reproduces 0.5 * b^2 + sum of losses.
     """
-    flagged = with_level_codes(high_salary_of(kept))
     grouped = flagged.groupBy("expertise_code", "High_Salary").agg(F.count(F.lit(1)).cast("double").alias("w"))
     n = flagged.count()
     data = VectorAssembler(inputCols=["expertise_code"], outputCol="features").transform(
@@ -326,7 +325,13 @@ def high_salary_model(kept: DataFrame):
         featuresCol="features", labelCol="label", weightCol="w", regParam=1.0 / n, elasticNetParam=0.0,
         standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12,
     )
-    return lr.fit(data), flagged
+    return lr.fit(data)
+
+
+def high_salary_model(kept: DataFrame) -> tuple[LogisticRegressionModel, DataFrame]:
+    """The model fitted on all kept reports, and these with their flags and codes."""
+    flagged = with_level_codes(high_salary_of(kept))
+    return fit_high_salary(flagged), flagged
 
 
 def high_salary_logistic(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from shopscope.functions.columns import is_missing
 from shopscope.operators.quantiles import exact_quantiles
+from shopscope.session import ensure_checkpoint_dir
 
 
 def _long(one_row: DataFrame, rows: list[list[Column]], names: list[str]) -> DataFrame:
@@ -60,12 +61,13 @@ def missing_counts(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, linear quartiles and max of each column.
 
-    Moments come from one aggregate; the quartiles from the running counts of
+    Moments come from one aggregate; the quartiles from
     :mod:`shopscope.operators.quantiles`, for all columns at once over the
-    unpivoted values.
+    unpivoted values.  The values are stored first, as they are read several times.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    vals = df.select(*[numeric_value(c, types[c]).alias(c) for c in cols])
+    ensure_checkpoint_dir(df.sparkSession)
+    vals = df.select(*[numeric_value(c, types[c]).alias(c) for c in cols]).checkpoint()
     long = vals.unpivot([], list(cols), "column_name", "v").where(F.col("v").isNotNull())
     quartiles = exact_quantiles(long, ["column_name"], "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75}).drop("n", "min", "max")
     moments = vals.agg(

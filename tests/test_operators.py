@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopscope.functions.columns import month_rank, strip_text
 from shopscope.operators import ordering
 from shopscope.operators.joins import join_lookup
-from shopscope.operators.quantiles import exact_quantiles
+from shopscope.operators.quantiles import exact_quantiles, wanted_values
 
 
 def test_lookup_join_same_with_and_without_broadcast(spark):
@@ -69,3 +69,18 @@ def test_strip_and_month_rank(spark):
     rows = df.select(strip_text("t").alias("s"), month_rank("t").alias("m")).collect()
     assert [r.s for r in rows] == ["Rose", "June", "Jun", "nov", None]
     assert [r.m for r in rows] == [None, 6, None, None, None]
+
+
+def test_quantiles_sort_only_the_values_around_them(spark):
+    # Distinct values, and a value that a third of the rows share; rows stand for one to three equal ones.
+    rows = spark.range(200_000).select(
+        F.when(F.col("id") % 3 == 0, 0.25).otherwise(F.xxhash64("id") / 2.0**63).alias("x"), (F.col("id") % 3 + 1).alias("times")
+    )
+    probs = {"q25": 0.25, "q50": 0.5, "q99": 0.99}
+    table = rows.toPandas()
+    _, sorted_values = wanted_values(rows.withColumn("g", F.lit(1)), ["g"], "x", list(probs.values()))
+    assert sorted_values.count() < 0.02 * len(table)
+    for values, count_col in ((table.x, None), (table.x.repeat(table.times), "times")):
+        got = exact_quantiles(rows, [], "x", probs, count_col).first()
+        assert got.n == len(values)
+        assert all(math.isclose(got[name], values.quantile(p), rel_tol=1e-12) for name, p in probs.items())

@@ -68,22 +68,26 @@ def spot_signatures(texts: list[bytes], anchors: np.ndarray, chain: int = CHAIN_
     return keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.int64)
 
 
+def fingerprints(texts: pa.Array, anchors: list[str] | None = None, chain: int = CHAIN_WORDS) -> list[str]:
+    """The spot signatures of each whole text as Base64; null counts as empty.  For use inside a task."""
+    common, out = np.sort(_word_hashes(anchors or ANCHORS)), []
+    for _, rows in blocks(texts):
+        signatures, owner = spot_signatures(rows, common, chain)
+        data, edges = signatures.astype("<u4").tobytes(), 4 * np.searchsorted(owner, np.arange(len(rows) + 1))
+        out += [b64encode(data[a:b]).decode() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+    return out
+
+
 def fingerprint(text: Column, anchors: list[str] | None = None, chain: int = CHAIN_WORDS) -> Column:
     """The spot signatures of a whole text as Base64; null counts as empty.
 
     Letters A-Z count as lower case and everything but letters and digits is passed over, so equal
     texts have equal fingerprints, and so do those that differ in spacing and punctuation only.
     """
-    common = np.sort(_word_hashes(anchors or ANCHORS))
 
     @F.arrow_udf(StringType())
     def prints(texts: pa.Array) -> pa.Array:
-        out = []
-        for _, rows in blocks(texts):
-            signatures, owner = spot_signatures(rows, common, chain)
-            data, edges = signatures.astype("<u4").tobytes(), 4 * np.searchsorted(owner, np.arange(len(rows) + 1))
-            out += [b64encode(data[a:b]).decode() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
-        return pa.array(out, pa.string())
+        return pa.array(fingerprints(texts, anchors, chain), pa.string())
 
     return prints(text.cast("string"))
 

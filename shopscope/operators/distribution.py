@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,13 @@ from pyspark.sql import functions as F
 from shopscope.operators.joins import join_lookup
 from shopscope.operators.ordering import cumulative
 from shopscope.operators.quantiles import exact_quantile, exact_quantiles
+from shopscope.session import ensure_checkpoint_dir
 
 #: Bandwidths from a value at which its Gaussian kernel is 0 in double precision.
 KERNEL_REACH = 39
+#: Cells per bandwidth in which values are summed up before their kernels are, and the terms of each cell's series:
+#: what is left out is below the rounding of doubles, even at the kernel's reach.
+KERNEL_CELLS, KERNEL_TERMS = 32, 16
 
 
 def _bin_index(x: Column, lo: Column, hi: Column, k: Column) -> Column:
@@ -182,8 +187,9 @@ def kde_by(long: DataFrame, key: str, value: str, points: int = 200, cut: float
     """Gaussian kernel density per group of a (key, value) table on an even grid.
 
     The bandwidth is s * n^(-1/5) (Scott's factor), and the grid reaches ``cut`` bandwidths beyond
-    the values.  Each distinct value adds, with its count as weight, to the grid points near it: a
-    kernel 39 bandwidths away is 0 in double precision.  Groups without spread have no density.
+    the values.  Values are summed up in narrow cells first (:func:`kernel_cells`), and each cell adds to
+    the grid points near it: a kernel 39 bandwidths away is 0 in double precision.  Groups without
+    spread have no density.
     """
     x = F.col(value).cast("double")
     vals = long.where(x.isNotNull() & ~F.isnan(x)).select(key, x.alias("v"))
@@ -195,23 +201,40 @@ def kde_by(long: DataFrame, key: str, value: str, points: int = 200, cut: float
     stats = stats.withColumn("a", F.col("lo") - F.lit(cut) * F.col("h")).withColumn(
         "step", (F.col("hi") + F.lit(cut) * F.col("h") - F.col("a")) / F.lit(points - 1)
     )
-    params = stats.select(key, "n", "h", "a", "step")
-    weighted = vals.groupBy(key, "v").agg(F.count(F.lit(1)).alias("w"))
-    low = F.greatest(F.lit(0), F.floor((F.col("v") - KERNEL_REACH * F.col("h") - F.col("a")) / F.col("step")))
-    high = F.least(F.lit(points - 1), F.ceil((F.col("v") + KERNEL_REACH * F.col("h") - F.col("a")) / F.col("step")))
+    ensure_checkpoint_dir(long.sparkSession)
+    params = stats.select(key, "n", "h", "a", "step").checkpoint()
+    reach, center = KERNEL_REACH * F.col("h"), F.col("a") + F.col("cell") * F.col("h") / KERNEL_CELLS
+    low = F.greatest(F.lit(0), F.floor((center - reach - F.col("a")) / F.col("step")))
+    high = F.least(F.lit(points - 1), F.ceil((center + reach - F.col("a")) / F.col("step")))
     grid = params.select(key, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "a", "step")
     grid_x = F.col("a") + F.col("point") * F.col("step")
+    # Bandwidths from the cell's centre to the grid point.
+    away = F.col("point") * F.col("step") / F.col("h") - F.col("cell") / KERNEL_CELLS
+    terms = [f"m{i}" for i in range(KERNEL_TERMS)]
+    series = reduce(lambda total, term: total * F.col("t") + F.col(term), reversed(terms), F.lit(0.0))
     contrib = (
-        weighted.join(F.broadcast(params), key)
-        .select(key, "v", "w", "n", "h", "a", "step", F.explode(F.sequence(low, high)).alias("point"))
-        .select(
-            key,
-            "point",
-            (F.col("w") * F.exp(-0.5 * F.pow((grid_x - F.col("v")) / F.col("h"), 2))
-             / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("c"),
-        )
+        kernel_cells(vals, params, key)
+        .join(F.broadcast(params), key)
+        .select(key, "n", "h", "step", "cell", *terms, F.explode(F.sequence(low, high)).alias("point"))
+        .select(key, "point", "n", "h", *terms, away.alias("t"))
+        .select(key, "point", (F.exp(-0.5 * F.col("t") * F.col("t")) * series / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("c"))
     )
     dens = contrib.groupBy(key, "point").agg(F.sum("c").alias("density"))
     # Grid points far from every value have density 0.
     density = F.coalesce("density", F.lit(0.0)).alias("density")
     return grid.join(dens, [key, "point"], "left").select(key, F.col("point").cast("int").alias("point"), grid_x.alias("x"), density)
+
+
+def kernel_cells(vals: DataFrame, params: DataFrame, key: str) -> DataFrame:
+    """The values ``v`` of each group as one row per ``cell``, a stretch of 1 / ``KERNEL_CELLS`` bandwidths.
+
+    With d a value's distance from its cell's centre in bandwidths, a kernel t bandwidths from the centre is
+    exp(-t^2 / 2) * exp(-d^2 / 2) * exp(t * d).  The columns ``m0``, ``m1``, ... are the sums of exp(-d^2 / 2) * d^i / i!,
+    so they give the sum of the kernels at any t (a fast Gauss transform).
+    """
+    at = (F.col("v") - F.col("a")) / F.col("h")
+    placed = vals.join(F.broadcast(params), key).select(key, at.alias("at"), F.round(at * KERNEL_CELLS).cast("long").alias("cell"))
+    moved = placed.select(key, "cell", (F.col("at") - F.col("cell") / KERNEL_CELLS).alias("d"))
+    weighted = moved.select(key, "cell", "d", F.exp(-0.5 * F.col("d") * F.col("d")).alias("e"))
+    sums = [F.sum(reduce(lambda x, _: x * F.col("d"), range(i), F.col("e"))) / math.factorial(i) for i in range(KERNEL_TERMS)]
+    return weighted.groupBy(key, "cell").agg(*(total.alias(f"m{i}") for i, total in enumerate(sums)))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shopscope.functions.columns import month_rank, strip_text
-from shopscope.operators import ordering
+from shopscope.operators import distribution, ordering
 from shopscope.operators.joins import join_lookup
 from shopscope.operators.quantiles import exact_quantiles, wanted_values
 
@@ -97,3 +98,18 @@ def test_split_ranks_only_the_rows_near_its_edge(spark, monkeypatch, label):
     keys = df.select("id", "y", ordering.seeded_key(42, "id").alias("key")).toPandas().sort_values(["key", "id"])
     want = {i for _, rows in keys.groupby(keys["y"] if label else keys["id"] * 0) for i in rows["id"][: len(rows) // 5]}
     assert set(split["id"][split["part"] == "test"]) == want
+
+
+def test_density_sums_values_up_before_their_kernels(spark):
+    # Distinct values in two groups, one with a value far from all others.
+    x = np.random.default_rng(3).normal(size=20_000)
+    groups = {"a": x, "b": np.r_[np.exp(x[:5_000]), 1e4]}
+    long = spark.createDataFrame([(k, float(v)) for k, values in groups.items() for v in values], "k string, v double").cache()
+    h = {k: values.std(ddof=1) * len(values) ** -0.2 for k, values in groups.items()}
+    params = spark.createDataFrame([(k, float(values.min()), float(h[k])) for k, values in groups.items()], "k string, a double, h double")
+    assert distribution.kernel_cells(long, params, "k").count() < 5_000
+    found = distribution.kde_by(long, "k", "v").toPandas()
+    assert len(found) == 400
+    for k, rows in found.groupby("k"):
+        kernels = np.exp(-0.5 * ((rows["x"].to_numpy()[:, None] - groups[k]) / h[k]) ** 2)
+        assert np.allclose(rows["density"], kernels.sum(1) / (len(groups[k]) * h[k] * math.sqrt(2 * math.pi)), rtol=1e-9, atol=1e-300)
